@@ -1,0 +1,102 @@
+"""Plain-SQL statements of what several jobs compute, for cross-checks.
+
+Each constant is standalone SQL over the layer tables registered as views
+under their own names (``profile_raw``, ``user_snapshots``, ...), written
+for an independent SQL engine (DuckDB dialect).  Tests run them next to
+the Spark jobs and compare results.  Means use integer arithmetic
+(``sign(s) * ((2|s| + n) // 2n)``) so both sides round exactly once.
+"""
+
+from __future__ import annotations
+
+from strata.schemas import PROFILE_FIELDS, SILVER_COLUMNS
+
+_NUMERAL = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _typed(name: str, kind: str) -> str:
+    if kind == "n":
+        return (f"CASE WHEN regexp_full_match(trim({name}), '{_NUMERAL}') "
+                f"THEN TRY_CAST(trim({name}) AS DECIMAL(38,0)) END AS {name}")
+    if kind == "b":
+        return (f"CASE WHEN lower(trim({name})) IN ('true','t','yes','y','on','1') THEN TRUE "
+                f"WHEN lower(trim({name})) IN ('false','f','no','n','off','0') THEN FALSE END AS {name}")
+    if kind == "d":
+        return (f"COALESCE("
+                f"CASE WHEN regexp_full_match({name}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+                f"THEN TRY_CAST(try_strptime({name}, '%Y-%m-%d') AS DATE) END, "
+                f"CASE WHEN regexp_full_match({name}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+                f"THEN TRY_CAST(try_strptime({name}, '%m/%d/%Y') AS DATE) END, "
+                f"CASE WHEN regexp_full_match({name}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') "
+                f"THEN TRY_CAST(try_strptime({name}, '%d-%b-%Y') AS DATE) END) AS {name}")
+    return name
+
+
+def _typed_select() -> str:
+    cols = []
+    for name, kind in PROFILE_FIELDS:
+        cols.append(_typed(name, kind))
+        if name == "country":
+            cols.append("replace(replace(upper(country), 'ß', 'SS'), 'ẞ', 'SS') AS tenant_id")
+    cols.append("load_timestamp")
+    return ",\n  ".join(cols)
+
+
+_ORDER = ", ".join(["load_timestamp DESC", "source_file_name DESC"]
+                   + [f"{n} DESC NULLS LAST" for n, _ in PROFILE_FIELDS if n != "user_id"])
+
+# Every raw row typed into the clean schema.
+TYPED_PROJECTION_SQL = f"SELECT\n  {_typed_select()}\nFROM profile_raw"
+
+# The clean users table: newest version per user, typed.
+CURRENT_USERS_SQL = f"""
+SELECT
+  {_typed_select()}
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_ORDER}) AS rn
+  FROM profile_raw WHERE user_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def _mean(col: str) -> str:
+    s, n = f"CAST(sum({col}) AS HUGEINT)", f"CAST(count({col}) AS HUGEINT)"
+    return (f"CASE WHEN {n} > 0 THEN CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) "
+            f"AS DECIMAL(38,0)) END")
+
+
+# Per-tenant engagement metrics over the clean users table.
+TENANT_METRICS_SQL = f"""
+WITH silver AS ({CURRENT_USERS_SQL})
+SELECT tenant_id,
+  CAST(count(DISTINCT user_id) AS BIGINT) AS total_users,
+  {_mean('daily_active_minutes_instagram')} AS avg_daily_usage_minutes,
+  {_mean('posts_created_per_week')} AS avg_posts_per_week,
+  {_mean('likes_given_per_day')} AS avg_likes_per_day,
+  {_mean('followers_count')} AS avg_followers,
+  {_mean('user_engagement_score')} AS avg_engagement_score,
+  CAST(count(*) FILTER (WHERE subscription_status = 'active') AS BIGINT) AS active_subscriptions,
+  TIMESTAMP '2026-12-01 08:00:00' AS last_updated
+FROM silver GROUP BY tenant_id
+"""
+
+# Per tenant and content type.  The like ratio is averaged in DOUBLE and
+# rounded to 9 places before the whole-number rounding, so an exact half
+# (such as 13/2) still rounds away from zero.
+CONTENT_METRICS_SQL = f"""
+WITH silver AS ({CURRENT_USERS_SQL}),
+labelled AS (
+  SELECT tenant_id, COALESCE(content_type_preference, 'UNKNOWN') AS content_type_preference,
+         likes_given_per_day AS l, comments_written_per_day AS c,
+         reels_watched_per_day AS r, stories_viewed_per_day AS s
+  FROM silver)
+SELECT tenant_id, content_type_preference,
+  CAST(round(round(avg(CASE WHEN c + 1 <> 0 THEN CAST(l AS DOUBLE) / CAST(c + 1 AS DOUBLE) END), 9)) AS DECIMAL(38,0))
+    AS avg_likes_per_interaction,
+  {_mean('c')} AS avg_comments_per_interaction,
+  {_mean('r')} AS avg_reels_watched,
+  {_mean('s')} AS avg_stories_viewed,
+  DATE '2026-12-01' AS snapshot_date,
+  TIMESTAMP '2026-12-01 08:00:00' AS last_updated
+FROM labelled GROUP BY ALL
+"""
