@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import rounded_mean, rounded_ratio_mean
@@ -80,6 +80,11 @@ def merge_counts(merged: DataFrame, status: str) -> DataFrame:
 
 def snapshot_rows(silver: DataFrame, day: dt.date) -> DataFrame:
     """The snapshot row of every clean user for ``day``."""
+    return snapshot_rows_by_day(silver, _day(day))
+
+
+def snapshot_rows_by_day(silver: DataFrame, day: Column) -> DataFrame:
+    """Snapshot rows of clean rows, dated by the ``day`` expression."""
     return silver.select(
         "user_id",
         "tenant_id",
@@ -88,7 +93,7 @@ def snapshot_rows(silver: DataFrame, day: dt.date) -> DataFrame:
         F.col("daily_active_minutes_instagram").alias("daily_avg_usage_minutes"),
         F.col("posts_created_per_week").alias("weekly_post_count"),
         subscriber_flag("subscription_status").alias("subscriber"),
-        _day(day).alias("snapshot_date"),
+        day.alias("snapshot_date"),
     )
 
 

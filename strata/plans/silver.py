@@ -35,11 +35,12 @@ def typed_column(name: str, kind: str):
     return c.alias(name)
 
 
-def silver_projection(raw: DataFrame) -> DataFrame:
+def silver_projection(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type raw rows into the 60 clean columns; filters and deduplicates nothing.
 
     Numbers become ``decimal(38,0)``, flags booleans, the login date a date;
-    ``tenant_id`` is the upper-cased country; ``source_file_name`` is dropped.
+    ``tenant_id`` is the upper-cased country; ``source_file_name`` is dropped
+    unless listed in ``keep``, whose columns pass through unchanged.
     """
     cols = []
     for name, kind in PROFILE_FIELDS:
@@ -47,6 +48,7 @@ def silver_projection(raw: DataFrame) -> DataFrame:
         if name == "country":
             cols.append(tenant_key(F.col("country")).alias("tenant_id"))
     cols.append(F.col("load_timestamp"))
+    cols += [F.col(c) for c in keep]
     return raw.select(*cols)
 
 

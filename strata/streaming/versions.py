@@ -1,0 +1,51 @@
+"""Versioned table folders written by micro-batches.
+
+A micro-batch writes the complete new state of a table to its own folder,
+named by batch id, and reads the state left by the latest earlier batch.
+Replaying a batch after a failure rewrites the same folder, so the output
+is the same whether the batch ran once or twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+PREFIX = "batch="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def batch_folder(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{PREFIX}{batch_id:012d}"
+
+
+def latest_committed(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """The folder of the latest complete batch (with ``_SUCCESS``), optionally before a batch id."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PREFIX)):
+            continue
+        bid = int(name[len(PREFIX):])
+        if before is not None and bid >= before:
+            continue
+        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or bid > best[0]:
+            best = (bid, status.getPath().toString())
+    return best[1] if best else None
+
+
+def stream_source_path(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A directory to stream from, plus reader options, for a table stored as a folder or one file."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), {"pathGlobFilter": p.getName()}
+    return path, {}
