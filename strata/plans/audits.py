@@ -182,3 +182,25 @@ def tenant_alias_candidates(raw: DataFrame) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"),
     )
     return groups.where(F.size("tenant_ids") >= 2).select("alias_key", "tenant_ids", "rows")
+
+
+def null_overwrite_audit(before: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per clean column, values a merge replaced with NULL, and NULLs it filled.
+
+    Only users the merge marked ``update`` count.  One join of the two
+    states on ``user_id`` and one aggregate, turned into one row per column.
+    """
+    from strata.schemas import SILVER_COLUMNS
+
+    cols = [c for c in SILVER_COLUMNS if c != "user_id"]
+    b = before.select("user_id", *[F.col(c).alias(f"b__{c}") for c in cols])
+    a = merged.where(F.col("_action") == "update").select("user_id", *[F.col(c).alias(f"a__{c}") for c in cols])
+    j = a.join(b, "user_id")
+    aggs = []
+    for c in cols:
+        aggs.append(F.count_if(F.col(f"b__{c}").isNotNull() & F.col(f"a__{c}").isNull()).alias(f"o__{c}"))
+        aggs.append(F.count_if(F.col(f"b__{c}").isNull() & F.col(f"a__{c}").isNotNull()).alias(f"f__{c}"))
+    wide = j.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"o__{c}").cast("bigint").alias("overwritten_with_null"),
+                              F.col(f"f__{c}").cast("bigint").alias("filled")) for c in cols])
+    return wide.select(F.explode(rows).alias("r")).select("r.*")
