@@ -30,3 +30,14 @@ class RunClock:
 
 
 DEFAULT_CLOCK = RunClock.for_day(DEFAULT_RUN_DAY)
+
+
+def ntz_literal(t: dt.datetime):
+    """A ``timestamp_ntz`` literal holding exactly the wall-clock time ``t``.
+
+    Built from text, so neither the Python process nor the session time
+    zone shifts it.
+    """
+    from pyspark.sql import functions as F
+
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.clock import DEFAULT_CLOCK, RunClock
@@ -22,24 +24,24 @@ def governed_silver_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def governed_gold_read(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of each gold table each reader role may see, with the table's total."""
+    """Rows of each gold table each reader role may see, with the table's total.
+
+    Each table is reduced to rows per tenant first; role visibility is then
+    applied to that small table.  The total equals what SYSADMIN sees.
+    """
     mapping = table(spark, root, "role_tenants")
     roles = V.reader_roles(mapping)
-    out = None
+    parts = []
     for name in GOLD_TABLES:
         per_tenant = table(spark, root, name).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"))
-        total = per_tenant.agg(F.sum("n").cast("bigint").alias("total_rows")).withColumn("table_name", F.lit(name))
-        seen = V.visible_tenant_counts(per_tenant, mapping).groupBy(V.ROLE).agg(F.sum("n").alias("visible_rows"))
-        part = (
-            roles.join(seen, V.ROLE, "left")
-            .withColumn("table_name", F.lit(name))
-            .join(total, "table_name")
-            .select(V.ROLE, "table_name",
-                    F.coalesce(F.col("visible_rows"), F.lit(0)).cast("bigint").alias("visible_rows"),
-                    F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"))
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        seen = V.visible_tenant_counts(per_tenant, mapping).select(V.ROLE, "n")
+        every_role = roles.select(V.ROLE, F.lit(0).cast("bigint").alias("n"))
+        counts = seen.unionByName(every_role).groupBy(V.ROLE).agg(F.sum("n").cast("bigint").alias("visible_rows"))
+        parts.append(counts.withColumn("table_name", F.lit(name)))
+    out = reduce(DataFrame.unionByName, parts)
+    everything = F.max(F.when(F.col(V.ROLE) == F.lit("SYSADMIN"), F.col("visible_rows"))) \
+        .over(Window.partitionBy("table_name"))
+    return out.select(V.ROLE, "table_name", "visible_rows", everything.cast("bigint").alias("total_rows"))
 
 
 def role_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:

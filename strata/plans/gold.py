@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.clock import ntz_literal
 from strata.functions.aggregates import rounded_mean, rounded_ratio_mean
 from strata.functions.derived import ACTIVE_STATUS, default_label, engagement_tier, subscriber_flag
 from strata.operators.merge import ACTION, INSERT, UNCHANGED, UPDATE, keyed_merge
@@ -30,7 +31,7 @@ CONTENT_KEY = ["tenant_id", "content_type_preference", "snapshot_date"]
 
 
 def _ts(t: dt.datetime):
-    return F.lit(t).cast("timestamp_ntz")
+    return ntz_literal(t)
 
 
 def _day(d: dt.date):

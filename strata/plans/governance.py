@@ -77,17 +77,23 @@ def governed_read(df: DataFrame, role: str, mapping: DataFrame) -> DataFrame:
     return visible
 
 
+def tenant_roles(mapping: DataFrame) -> DataFrame:
+    """Per granted tenant, the filtered roles that may see it (one short list per tenant)."""
+    return role_tenant_pairs(mapping).groupBy("tenant_id").agg(F.collect_set(ROLE).alias("roles"))
+
+
 def visible_to_all_roles(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """``df`` as every reader role sees it, with a ``reader_role`` column (no masks).
 
-    Bypass roles get every row (an explode of the literal role list, no
-    join); other roles get rows of their granted tenants through one
-    equi-join with the small grant table.
+    One pass over ``df``: each row is joined with its tenant's list of
+    granted roles (a small, fixed-size table, broadcast when its planned
+    size allows), the bypass roles are added, and the list is exploded.
     """
-    everyone = df.select(F.explode(F.array(*[F.lit(r) for r in ALL_ROWS_ROLES])).alias(ROLE), *df.columns)
-    grants = broadcast_if_small(role_tenant_pairs(mapping))
-    granted = df.join(grants, "tenant_id", "inner").select(ROLE, *df.columns)
-    return everyone.unionByName(granted)
+    grants = broadcast_if_small(tenant_roles(mapping))
+    bypass = F.array(*[F.lit(r) for r in ALL_ROWS_ROLES])
+    roles = F.concat(bypass, F.coalesce(F.col("roles"), F.array().cast("array<string>")))
+    joined = df.join(grants, "tenant_id", "left")
+    return joined.select(F.explode(roles).alias(ROLE), *[joined[c] for c in df.columns])
 
 
 def governed_read_all_roles(df: DataFrame, mapping: DataFrame) -> DataFrame:

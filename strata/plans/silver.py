@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.clock import ntz_literal
 from strata.functions.conversions import tenant_key, try_boolean, try_date, try_number
 from strata.operators.dedup import newest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE, merge_scd1
@@ -67,7 +68,7 @@ def silver_current_build(raw: DataFrame) -> DataFrame:
 
 def silver_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The clean table as it stood after the loads up to ``as_of``."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz_literal(as_of)
     return silver_current_build(raw.where(F.col("load_timestamp") <= t))
 
 
