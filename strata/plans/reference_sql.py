@@ -393,3 +393,134 @@ WHERE f.file_name NOT IN (SELECT source_file_name FROM profile_raw WHERE source_
 SILVER_AS_OF_SQL = CURRENT_USERS_SQL.replace(
     "FROM profile_raw WHERE user_id IS NOT NULL",
     "FROM profile_raw WHERE user_id IS NOT NULL AND load_timestamp <= TIMESTAMP '2026-10-15 23:59:59'")
+
+_TENANT_COLS = ("tenant_id, total_users, avg_daily_usage_minutes, avg_posts_per_week, avg_likes_per_day, "
+                "avg_followers, avg_engagement_score, active_subscriptions, last_updated")
+
+# Fresh tenant metrics upserted into the published table (NULL tenant matches NULL).
+TENANT_METRICS_REFRESH_SQL = f"""
+WITH fresh AS ({TENANT_METRICS_SQL})
+SELECT {', '.join('f.' + c.strip() for c in _TENANT_COLS.split(','))}, 'update' AS _action
+FROM tenant_engagement t JOIN fresh f ON t.tenant_id IS NOT DISTINCT FROM f.tenant_id
+UNION ALL
+SELECT {_TENANT_COLS}, 'unchanged' FROM tenant_engagement t
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.tenant_id IS NOT DISTINCT FROM t.tenant_id)
+UNION ALL
+SELECT {_TENANT_COLS}, 'insert' FROM fresh f
+WHERE NOT EXISTS (SELECT 1 FROM tenant_engagement t WHERE f.tenant_id IS NOT DISTINCT FROM t.tenant_id)
+"""
+
+_CONTENT_MATCH = ("t.tenant_id IS NOT DISTINCT FROM f.tenant_id AND "
+                  "t.content_type_preference IS NOT DISTINCT FROM f.content_type_preference AND "
+                  "t.snapshot_date IS NOT DISTINCT FROM f.snapshot_date")
+
+# The day's content metrics upserted into the dated content table.
+CONTENT_METRICS_REFRESH_SQL = f"""
+WITH fresh AS ({CONTENT_METRICS_SQL})
+SELECT t.tenant_id, t.content_type_preference, f.avg_likes_per_interaction, f.avg_comments_per_interaction,
+  f.avg_reels_watched, f.avg_stories_viewed, t.snapshot_date, f.last_updated, 'update' AS _action
+FROM content_daily t JOIN fresh f ON {_CONTENT_MATCH}
+UNION ALL
+SELECT t.*, 'unchanged' FROM content_daily t WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE {_CONTENT_MATCH})
+UNION ALL
+SELECT f.*, 'insert' FROM fresh f WHERE NOT EXISTS (SELECT 1 FROM content_daily t WHERE {_CONTENT_MATCH})
+"""
+
+_MEASURES = ["total_users", "avg_daily_usage_minutes", "avg_posts_per_week", "avg_likes_per_day",
+             "avg_followers", "avg_engagement_score", "active_subscriptions"]
+
+# Fresh tenant metrics against the published table: new, vanished, changed, same, ambiguous.
+TENANT_METRICS_DRIFT_SQL = f"""
+WITH fresh AS ({TENANT_METRICS_SQL}),
+top AS (SELECT * FROM tenant_engagement t WHERE tenant_id IS NOT NULL
+        AND last_updated = (SELECT max(last_updated) FROM tenant_engagement x WHERE x.tenant_id = t.tenant_id)),
+old AS (SELECT tenant_id, count(*) > 1 AS ambiguous, {', '.join(f'CASE WHEN count(*) = 1 THEN any_value({m}) END AS {m}' for m in _MEASURES)}
+        FROM top GROUP BY tenant_id),
+new AS (SELECT * FROM fresh WHERE tenant_id IS NOT NULL)
+SELECT COALESCE(o.tenant_id, n.tenant_id) AS tenant_id,
+  CAST(o.total_users AS BIGINT) AS old_total_users, CAST(n.total_users AS BIGINT) AS new_total_users,
+  CAST(o.avg_engagement_score AS DECIMAL(38,0)) AS old_avg_engagement_score,
+  CAST(n.avg_engagement_score AS DECIMAL(38,0)) AS new_avg_engagement_score,
+  CASE WHEN o.ambiguous THEN 'ambiguous' WHEN o.tenant_id IS NULL THEN 'new' WHEN n.tenant_id IS NULL THEN 'vanished'
+       WHEN {' AND '.join(f'o.{m} IS NOT DISTINCT FROM n.{m}' for m in _MEASURES)} THEN 'same' ELSE 'changed' END AS status
+FROM old o FULL OUTER JOIN new n ON o.tenant_id = n.tenant_id
+"""
+
+# Tenant metrics per reader role over the rows each role sees.
+GOVERNED_TENANT_METRICS_SQL = f"""
+WITH {_SILVER}, {_ROLES}, v AS ({_visible('silver')})
+SELECT reader_role, tenant_id,
+  CAST(count(DISTINCT user_id) AS BIGINT) AS total_users,
+  {_mean('daily_active_minutes_instagram')} AS avg_daily_usage_minutes,
+  {_mean('posts_created_per_week')} AS avg_posts_per_week,
+  {_mean('likes_given_per_day')} AS avg_likes_per_day,
+  {_mean('followers_count')} AS avg_followers,
+  {_mean('user_engagement_score')} AS avg_engagement_score,
+  CAST(count(*) FILTER (WHERE subscription_status = 'active') AS BIGINT) AS active_subscriptions,
+  TIMESTAMP '2026-12-01 08:00:00' AS last_updated
+FROM v GROUP BY reader_role, tenant_id
+"""
+
+_NEWEST_RAW = f"""newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_ORDER}) AS rn
+                 FROM profile_raw WHERE user_id IS NOT NULL) WHERE rn = 1)"""
+
+# Users whose tier from the rounded score differs from the tier of the exact score.
+TIER_ROUNDING_AUDIT_SQL = f"""
+WITH {_NEWEST_RAW},
+s AS (SELECT user_id, {_TENANT} AS tenant_id,
+        CASE WHEN regexp_full_match(trim(user_engagement_score), '{_NUMERAL}')
+             THEN TRY_CAST(trim(user_engagement_score) AS DECIMAL(38,18)) END AS exact,
+        CASE WHEN regexp_full_match(trim(user_engagement_score), '{_NUMERAL}')
+             THEN TRY_CAST(trim(user_engagement_score) AS DECIMAL(38,0)) END AS rounded
+      FROM newest)
+SELECT user_id, tenant_id, CAST(exact AS DECIMAL(38,6)) AS raw_score, {_tier('rounded')} AS rounded_tier,
+  {_tier('exact')} AS exact_tier
+FROM s WHERE {_tier('rounded')} <> {_tier('exact')}
+"""
+
+# Users whose winning version came from a file exported before another file of theirs loaded earlier.
+STALE_OVERWRITE_REPORT_SQL = f"""
+WITH {_NEWEST_RAW},
+w AS (SELECT user_id, source_file_name AS winning_file, load_timestamp AS win_load, {_EXPORT_DATE} AS winning_export_date
+      FROM newest),
+r AS (SELECT user_id, load_timestamp, {_EXPORT_DATE} AS export_date FROM profile_raw WHERE user_id IS NOT NULL)
+SELECT w.user_id, w.winning_file, w.winning_export_date, max(r.export_date) AS newest_export_date
+FROM w JOIN r USING (user_id)
+GROUP BY w.user_id, w.winning_file, w.winning_export_date
+HAVING bool_or(r.load_timestamp < w.win_load AND r.export_date > w.winning_export_date)
+"""
+
+
+def _key_quality(name: str, source: str, keys: list[str]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""SELECT '{name}' AS table_name, CAST(COALESCE(sum(n), 0) AS BIGINT) AS rows,
+  CAST(COALESCE(sum(n) FILTER (WHERE nk), 0) AS BIGINT) AS null_key_rows,
+  CAST(count(*) FILTER (WHERE NOT nk AND n > 1) AS BIGINT) AS duplicate_keys,
+  CAST(COALESCE(sum(n) FILTER (WHERE NOT nk AND n > 1), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT {', '.join(keys)}, ({null_key}) AS nk, count(*) AS n FROM {source} GROUP BY ALL)"""
+
+
+# NULL and repeated declared keys of the clean (typed, undeduplicated) and gold tables.
+KEY_QUALITY_AUDIT_SQL = "\nUNION ALL\n".join([
+    _key_quality("users_clean", "profile_raw", ["user_id"]),
+    _key_quality("tenant_engagement", "tenant_engagement", ["tenant_id"]),
+    _key_quality("user_snapshots", "user_snapshots", ["user_id", "snapshot_date"]),
+    _key_quality("content_daily", "content_daily", ["tenant_id", "content_type_preference", "snapshot_date"]),
+])
+
+# The snapshot history rebuilt by replaying every load day: each user, on every
+# load day from their first, valued from their newest version loaded by then.
+DAILY_REPLAY_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(load_timestamp AS DATE) AS d FROM profile_raw),
+ranked AS (
+  SELECT r.*, days.d AS snapshot_date,
+         row_number() OVER (PARTITION BY r.user_id, days.d ORDER BY {_ORDER}) AS rn
+  FROM profile_raw r JOIN days ON CAST(r.load_timestamp AS DATE) <= days.d
+  WHERE r.user_id IS NOT NULL),
+silver AS (SELECT {_typed_select()}, snapshot_date FROM ranked WHERE rn = 1)
+SELECT user_id, tenant_id, {_tier('user_engagement_score')} AS engagement_level,
+  last_login_date AS last_active_date, daily_active_minutes_instagram AS daily_avg_usage_minutes,
+  posts_created_per_week AS weekly_post_count, subscription_status = 'active' AS subscriber, snapshot_date
+FROM silver
+"""
