@@ -15,10 +15,11 @@ from strata.functions.derived import (
     safe_ratio,
     subscriber_flag,
 )
-from strata.functions.aggregates import rounded_mean, rounded_ratio_mean
+from strata.functions.aggregates import distinct_count, rounded_mean, rounded_ratio_mean
 
 __all__ = [
     "default_label",
+    "distinct_count",
     "engagement_tier",
     "exact_decimal",
     "like_ratio",

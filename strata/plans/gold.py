@@ -60,15 +60,17 @@ def tenant_metrics(silver: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def tenant_metrics_refresh(published: DataFrame, fresh: DataFrame) -> DataFrame:
+def tenant_metrics_refresh(published: DataFrame, fresh: DataFrame, delete_missing: bool = False) -> DataFrame:
     """Upsert fresh tenant metrics into the published table (NULL tenant matches NULL).
 
     Every matching published row, repeated NULL-tenant rows included, takes
     all fresh values and stamp; unmatched fresh rows are inserted; tenants
-    that vanished keep their old row and stamp.
+    that vanished keep their old row and stamp, unless ``delete_missing``
+    drops them.
     """
     cols = ["tenant_id", *TENANT_MEASURES, "last_updated"]
-    return keyed_merge(published.select(*cols), fresh.select(*cols), TENANT_KEY)
+    merged = keyed_merge(published.select(*cols), fresh.select(*cols), TENANT_KEY)
+    return merged.where(F.col(ACTION) != UNCHANGED) if delete_missing else merged
 
 
 def merge_counts(merged: DataFrame, status: str) -> DataFrame:

@@ -103,6 +103,17 @@ def governed_read_all_roles(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return visible.select(ROLE, *[mask_column(c, F.col(ROLE)) if c in masked else F.col(c) for c in df.columns])
 
 
+def register_governed_view(df: DataFrame, role: str, mapping: DataFrame, view_name: str) -> DataFrame:
+    """Expose a table to SQL users as one role sees it, under ``view_name``.
+
+    Queries on the view are planned together with the filter and masks, so
+    their predicates run after them.
+    """
+    view = governed_read(df, role, mapping)
+    view.createOrReplaceTempView(view_name)
+    return view
+
+
 def visible_tenant_counts(counts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per role and tenant, the per-tenant ``counts`` a role may see.
 

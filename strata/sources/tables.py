@@ -72,3 +72,22 @@ def table_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
     source_rows = obs.get["rows"]
     target_rows = spark.read.parquet(target).count()
     return spark.createDataFrame([(source_rows, target_rows)], "source_rows long, target_rows long")
+
+
+def column_defaults(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Conform rows to a declared table schema.
+
+    Columns present in ``df`` are cast to their declared type; an omitted
+    column takes its default from ``defaults`` (a Column or a value), else
+    NULL.  An explicit NULL in ``df`` stays NULL.
+    """
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            expr = value if isinstance(value, F.Column) else F.lit(value)
+            cols.append(expr.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

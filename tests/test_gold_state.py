@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.schemas import CONTENT_METRICS_SCHEMA, USER_SNAPSHOT_SCHEMA
@@ -44,3 +46,13 @@ def test_tenant_refresh_twice_keeps_one_null_tenant_row(spark):
     table = G.tenant_metrics_refresh(table, fresh)
     assert table.where("tenant_id IS NULL").count() == 1
     assert {r._action for r in table.collect()} == {"update"}
+
+
+def test_vanished_tenant_keeps_its_row_unless_asked(spark):
+    run = dt.datetime(2026, 12, 1, 8)
+    fresh = G.tenant_metrics(S.silver_current_build(raw_rows(spark, SEVEN_USERS)), run)
+    old = fresh.withColumn("tenant_id", F.lit("GONE")).limit(1)
+    kept = G.tenant_metrics_refresh(old, fresh)
+    dropped = G.tenant_metrics_refresh(old, fresh, delete_missing=True)
+    assert kept.where("tenant_id = 'GONE'").first()._action == "unchanged"
+    assert dropped.where("tenant_id = 'GONE'").count() == 0
