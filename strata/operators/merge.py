@@ -75,6 +75,12 @@ def keyed_merge(target: DataFrame, source: DataFrame, keys: list[str],
     return kept.unionByName(inserted)
 
 
+def action_metrics() -> list:
+    """Aggregates counting a merge's inserted and updated rows, for ``observe``."""
+    a = F.col(ACTION)
+    return [F.count_if(a == INSERT).alias("rows_inserted"), F.count_if(a == UPDATE).alias("rows_updated")]
+
+
 def action_counts(merged: DataFrame) -> DataFrame:
     """Rows inserted, updated and left unchanged by a merge, as one row."""
     a = F.col(ACTION)

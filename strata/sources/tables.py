@@ -58,6 +58,27 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite",
     return out.select(*df.columns)
 
 
+def write_observed(df: DataFrame, path: str, metrics: list, mode: str = "overwrite",
+                   partition_by: list[str] | None = None, drop: list[str] | None = None) -> tuple[DataFrame, dict]:
+    """Write ``df`` while computing aggregate ``metrics`` in the same pass.
+
+    Returns the written table and the metric values; ``drop`` names columns
+    used by the metrics but not stored.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("write")
+    observed = df.observe(obs, *metrics)
+    if drop:
+        observed = observed.drop(*drop)
+    writer = observed.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    cols = [c for c in df.columns if c not in (drop or [])]
+    return df.sparkSession.read.parquet(path).select(*cols), obs.get
+
+
 def table_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a whole table, replacing the target; returns source and target row counts.
 
