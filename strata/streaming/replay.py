@@ -11,7 +11,7 @@ newest version loaded up to that day.  That is computed directly:
    days generated per span, kept where a load happened (an equi-join with
    the distinct load days, a calendar-bounded table).
 
-No loop over days runs on the driver, and no pairs are formed beyond the
+No loop over days runs on Spark's driver, and no pairs are formed beyond the
 output rows themselves.
 """
 
