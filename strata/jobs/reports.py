@@ -51,3 +51,8 @@ def tenant_metrics_drift(spark: SparkSession, root: str, clock: RunClock = DEFAU
 def stale_overwrite_report(spark: SparkSession, root: str) -> DataFrame:
     r = raw(spark, root)
     return R.stale_overwrite_report(r, S.newest_versions(r))
+
+
+def tenant_freshness(spark: SparkSession, root: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """How current each tenant's clean rows are on the run day."""
+    return R.tenant_freshness(_silver(spark, root), clock.day)

@@ -177,3 +177,19 @@ def stale_overwrite_report(raw: DataFrame, newest_raw: DataFrame) -> DataFrame:
     agg = j.groupBy("user_id", "winning_file", "winning_export_date").agg(
         F.max(overtaken.cast("int")).alias("hit"), F.max("export_date").alias("newest_export_date"))
     return agg.where(F.col("hit") == 1).select("user_id", "winning_file", "winning_export_date", "newest_export_date")
+
+
+def tenant_freshness(silver: DataFrame, day: dt.date, days: int = 30) -> DataFrame:
+    """Per tenant: how current its clean rows are.
+
+    Users, the oldest and newest load time of their current versions, and
+    users whose current version was loaded more than ``days`` days before
+    ``day`` (exports that stopped mentioning them).
+    """
+    cutoff = F.date_sub(F.lit(day).cast("date"), days)
+    return silver.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("users"),
+        F.min("load_timestamp").alias("oldest_load"),
+        F.max("load_timestamp").alias("newest_load"),
+        F.count_if(F.to_date("load_timestamp") < cutoff).cast("bigint").alias("not_refreshed_users"),
+    )

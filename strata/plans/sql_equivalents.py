@@ -524,3 +524,12 @@ SELECT user_id, tenant_id, {_tier('user_engagement_score')} AS engagement_level,
   posts_created_per_week AS weekly_post_count, subscription_status = 'active' AS subscriber, snapshot_date
 FROM silver
 """
+
+# Per tenant: users, oldest and newest load of current versions, users not refreshed for 30 days.
+TENANT_FRESHNESS_SQL = f"""
+WITH {_SILVER}
+SELECT tenant_id, CAST(count(*) AS BIGINT) AS users, min(load_timestamp) AS oldest_load,
+  max(load_timestamp) AS newest_load,
+  CAST(count(*) FILTER (WHERE CAST(load_timestamp AS DATE) < DATE '2026-11-01') AS BIGINT) AS not_refreshed_users
+FROM silver GROUP BY tenant_id
+"""
