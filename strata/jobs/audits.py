@@ -11,7 +11,7 @@ from strata.jobs.common import publish, raw, table
 from strata.plans import audits as A
 from strata.plans import history as H
 from strata.plans import silver as S
-from strata.sources.tables import LAYER_TABLES, table_copy, table_path
+from strata.sources.tables import table_copy, table_path
 from strata.session import new_work_folder
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.conversions import exact_decimal
-from strata.functions.derived import ACTIVE_STATUS, default_label, engagement_tier, like_ratio, subscriber_flag
-from strata.operators.dedup import keep_greatest
+from strata.functions.derived import default_label, engagement_tier, like_ratio, subscriber_flag
 from strata.schemas import TENANT_MEASURES
 
 

@@ -9,7 +9,7 @@ the Spark jobs and compare results.  Means use integer arithmetic
 
 from __future__ import annotations
 
-from strata.schemas import PROFILE_FIELDS, SILVER_COLUMNS
+from strata.schemas import PROFILE_FIELDS
 
 _NUMERAL = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
