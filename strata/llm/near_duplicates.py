@@ -13,12 +13,14 @@ early.
 
 Texts whose signatures agree in a whole band become candidates.  Their exact
 J_P decides, and links make classes.  No bucket is expanded into all its
-pairs: each member is first compared with the bucket's least text; what is
-then still in different classes is compared across the classes.
+pairs: each member is first compared with the bucket's most central text; what is
+then still in different classes is compared across them, block by block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +38,10 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 8
 #: Texts to compare are picked out by a broadcast of their ids up to this number (16 MB).
 MAX_BROADCAST_IDS = 2_000_000
+#: Texts of a bucket that are compared with each other or another block in one step.
+BLOCK_TEXTS = 128
+#: Shingles for which the comparison holds a matrix at a time.
+MATRIX_COLUMNS = 16_384
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,7 +139,7 @@ def probability_jaccard(left: bytes, right: bytes) -> float:
     # For shingle i, x_j / x_i exceeds y_j / y_i just where x_j / y_j exceeds x_i / y_i.
     above = x.sum() - common_x.sum() + np.cumsum(common_x)
     below = y.sum() - np.cumsum(common_y)
-    return float((1 / (above / common_x + below / common_y)).sum())
+    return round(float((1 / (above / common_x + below / common_y)).sum()), 9)  # so that 4 / 5 is 0.8
 
 
 def _by_slices(function, kind: str) -> Column:
@@ -175,21 +181,25 @@ def near_duplicate_classes(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands")
     )
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = saved(buckets.join(shared.select("bucket", "leader"), "bucket"), "buckets")
-    stars = members.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_linked(spark, texts, saved(stars, "candidates"), similarity), "links")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(buckets.join(shared, "bucket"), "buckets")
+    # The text that shares buckets with most others is the likely origin of its copies.
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    leaders = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
+    stars = (
+        members.join(leaders, "bucket").where("leader != node")
+        .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    )
+    stars = saved(stars, "candidates")
+    links = saved(_linked(spark, texts, stars, similarity), "links")
 
     classes = connected_components(spark, links)
     placed = members.join(classes, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    left = saved(placed.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
-    right = left.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = left.withColumnRenamed("node", "a").join(right, "bucket").where("a < b and component != other").select("a", "b")
-    rest = saved(across.distinct().join(stars, ["a", "b"], "left_anti"), "candidates")
-    more = saved(_linked(spark, texts, rest, similarity), "links")
+    unsettled = saved(placed.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
+    more = saved(_linked_across(spark, texts, unsettled, similarity), "links")
     if not more.isEmpty():
         classes = connected_components(spark, links.union(more))
 
@@ -199,22 +209,100 @@ def near_duplicate_classes(
     )
 
 
-def _linked(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose exact similarity is high enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _profiles(spark: SparkSession, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, profile) of the texts named by ``wanted``, written to the shared folder."""
     if wanted.count() <= MAX_BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    # Rows with a repeated id stand for one text each; one of them is compared.
-    profiles = texts.join(wanted, "doc_id", "left_semi").select("doc_id", _by_slices(profiled, "binary")("content").alias("profile"))
     folder = new_work_folder(spark, "profiles")
-    profiles.write.parquet(folder)
-    profiles = spark.read.parquet(folder)
+    texts.join(wanted, "doc_id", "left_semi").select("doc_id", _by_slices(profiled, "binary")("content").alias("profile")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _linked(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose exact similarity is high enough."""
+    profiles = _profiles(spark, texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     a, b = (profiles.select(F.col("doc_id").alias(x), F.col("profile").alias(f"profile_{x}")) for x in ("a", "b"))
     return (
         pairs.join(a, "a").join(b, "b").where(_similarity("profile_a", "profile_b") >= similarity).select("a", "b").distinct()
     )
 
 
+def joining_links(left: list[dict], right: list[dict], similarity: float) -> list[tuple[int, int]]:
+    """Links between two blocks of texts that join different classes, at most one for each text.
+
+    All pairs are compared at once: the product of the blocks' incidence
+    matrices counts common shingles, which gives the similarity of texts
+    without repeats and an upper bound for the others.
+    """
+    split = lambda p: (np.frombuffer(p, np.uint64, len(p) // 12), np.frombuffer(p, np.float32, len(p) // 12, len(p) // 12 * 8))
+    sides = [[split(x["profile"]) for x in side] for side in (left, right)]
+    vocabulary = np.unique(np.concatenate([shingles for side in sides for shingles, _ in side]))
+    common, bound = np.zeros((len(left), len(right))), np.zeros((len(left), len(right)))
+    for start in range(0, len(vocabulary), MATRIX_COLUMNS):
+        chunk = vocabulary[start : start + MATRIX_COLUMNS]
+        counts, shares = [], []
+        for side in sides:
+            count, share = np.zeros((len(side), len(chunk)), np.float32), np.zeros((len(side), len(chunk)), np.float32)
+            for i, (shingles, weights) in enumerate(side):
+                a, b = np.searchsorted(shingles, [chunk[0], chunk[-1]])
+                at = np.searchsorted(chunk, shingles[a : b + 1])
+                count[i, at], share[i, at] = 1, np.sqrt(weights[a : b + 1] / weights.sum())
+            counts.append(count)
+            shares.append(share)
+        common += counts[0] @ counts[1].T
+        bound += shares[0] @ shares[1].T
+    sizes = [np.array([len(shingles) for shingles, _ in side]) for side in sides]
+    plain = [np.array([weights.max() == 1 for _, weights in side]) for side in sides]
+    exact = plain[0][:, None] & plain[1][None, :]
+    score = np.where(exact, common / (sizes[0][:, None] + sizes[1][None, :] - common), bound)
+    classes = {x["component"]: x["component"] for x in left + right}
+
+    def root(x: int) -> int:
+        while classes[x] != x:
+            x = classes[x]
+        return x
+
+    links = []
+    for i, j in zip(*np.nonzero(score >= similarity - 1e-6 * ~exact)):
+        a, b = root(left[i]["component"]), root(right[j]["component"])
+        if a != b and (exact[i, j] or probability_jaccard(left[i]["profile"], right[j]["profile"]) >= similarity):
+            classes[a] = b
+            links.append((left[i]["node"], right[j]["node"]))
+    return links
+
+
+def _linked_across(spark: SparkSession, texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join different components within a bucket.
+
+    ``members`` has (bucket, node, component).  A bucket is dealt into blocks
+    of about ``BLOCK_TEXTS`` texts, and every two blocks are compared in one
+    step, so that the pairs of texts never become rows.
+    """
+    profiles = _profiles(spark, texts, members.select(F.col("node").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "node")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    blocks = (
+        members.join(sizes, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .join(profiles, "node")
+        .groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("node", "component", "profile")).alias("texts"))
+    )
+    folder = new_work_folder(spark, "blocks")
+    blocks.write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    pairs = blocks.withColumnRenamed("texts", "left_texts").join(
+        blocks.select("bucket", F.col("block").alias("other"), F.col("texts").alias("right_texts")), "bucket"
+    ).where("block <= other")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = joining_links(batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), similarity)
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return pairs.select("left_texts", "right_texts").mapInArrow(compared, "a long, b long").distinct()
+
+
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each class, with all its columns: the one with the least id.
 
