@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 LONG_WORD = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,8 +39,8 @@ LOWER[0x41:0x5B] += 32
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts and the bounds of each; NULL is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The bytes of all texts, or binary values, and the bounds of each; NULL is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(bounds):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)

@@ -43,11 +43,6 @@ def _codebook(shared: Shared) -> Codebook:
     return Codebook(np.frombuffer(shared.value, np.uint8))
 
 
-def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary column and each row's bounds."""
-    return utf8(values.cast(pa.large_binary()).view(pa.large_string()))
-
-
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
@@ -82,9 +77,10 @@ def count_ids(ids: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(_joined(batch.column(0))[0].view("<u4"))
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[: len(found)] += found
+            for part in slices(batch.column(0)):
+                found = np.bincount(utf8(part)[0].view("<u4"))
+                total = np.pad(total, (0, max(0, len(found) - len(total))))
+                total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
@@ -95,9 +91,8 @@ def count_ids(ids: DataFrame) -> np.ndarray:
 
 
 def _encoded(ids: DataFrame, shared: Shared) -> DataFrame:
-    @F.arrow_udf("n_tokens long, checkpoints binary, payload binary")
-    def packed(rows: pa.Array) -> pa.Array:
-        data, bounds = _joined(rows)
+    def encoded(rows: pa.Array) -> pa.Array:
+        data, bounds = utf8(rows)
         payload, first, within = _codebook(shared).encode(data.view("<u4"), bounds // 4)
         counts = np.diff(bounds) // 4
         marks = -(-counts // CHECKPOINT)
@@ -108,6 +103,11 @@ def _encoded(ids: DataFrame, shared: Shared) -> DataFrame:
             ["n_tokens", "checkpoints", "payload"],
         )
 
+    @F.arrow_udf("n_tokens long, checkpoints binary, payload binary")
+    def packed(rows: pa.Array) -> pa.Array:
+        parts = [encoded(part) for part in slices(rows)]
+        return pa.concat_arrays(parts) if parts else encoded(rows)
+
     return ids.select("doc_id", packed("ids").alias("packed")).select("doc_id", "packed.*")
 
 

@@ -18,7 +18,7 @@ import tokenizers
 from strata.llm.token_counts import byte_symbols
 
 #: Words kept before the table starts afresh, which bounds a worker's memory.
-MAX_WORDS = 600_000
+MAX_WORDS = 200_000
 #: A private-use character, which normalisation leaves alone.
 SEPARATOR = "\uf8ff"
 
