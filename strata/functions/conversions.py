@@ -7,13 +7,18 @@ not convert becomes NULL and the row survives.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal numeral: optional sign, ASCII digits with an optional
 # point and fraction (".5" and "5." allowed), optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# Exponents of four digits and more: the value is nothing, or too wide.
+TINY_PATTERN = r"[eE]-0*[1-9][0-9]{3,}\z"
+HUGE_PATTERN = r"[eE][+]?0*[1-9][0-9]{3,}\z"
 
 # Flag spellings, compared after trimming spaces and lower-casing.
 TRUE_TOKENS = ["true", "t", "yes", "y", "on", "1"]
@@ -33,9 +38,14 @@ def _col(c: Column | str) -> Column:
 
 
 def _numeral(c: Column | str) -> Column:
-    """The space-trimmed text when it is a plain numeral, else NULL."""
+    """The space-trimmed text when it is a plain numeral, else NULL.
+
+    Exponents far outside 38 digits never reach the cast, which would build
+    a number of that length.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(NUMERAL_PATTERN), t)
+    plain = F.when(t.rlike(TINY_PATTERN), F.lit("0")).when(~t.rlike(HUGE_PATTERN), t)
+    return F.when(t.rlike(NUMERAL_PATTERN), plain)
 
 
 def try_number(c: Column | str, scale: int = 0) -> Column:
@@ -50,14 +60,13 @@ def try_number(c: Column | str, scale: int = 0) -> Column:
 def exact_decimal(c: Column | str, scale: int = 18) -> Column:
     """Raw text as a finer decimal, for audits of the rounding itself.
 
-    Falls back to whole numbers for values too wide for ``scale`` places,
-    where rounding the fraction cannot matter any more.
+    Values too wide for ``scale`` places, where rounding the fraction cannot
+    matter any more, give the widest number that has them, with their sign.
     """
     n = _numeral(c)
-    return F.coalesce(
-        n.try_cast(T.DecimalType(38, scale)),
-        n.try_cast(T.DecimalType(38, 0)).cast(T.DecimalType(38, scale)),
-    )
+    widest = F.lit(Decimal(10 ** (37 - scale))).cast(T.DecimalType(38, scale))
+    wide = n.try_cast(T.DecimalType(38, 0))
+    return F.coalesce(n.try_cast(T.DecimalType(38, scale)), F.when(wide > 0, widest).when(wide < 0, -widest))
 
 
 def try_boolean(c: Column | str) -> Column:

@@ -37,12 +37,15 @@ def default_label(c: Column | str, label: str = UNKNOWN_LABEL) -> Column:
 
 
 def safe_ratio(num: Column | str, den: Column | str, offset: int = 1) -> Column:
-    """``num / (den + offset)`` as a decimal; NULL when the divisor is 0 or NULL."""
-    d = _col(den) + F.lit(offset)
-    return _col(num) / F.nullif(d, F.lit(0))
+    """``num / (den + offset)``; NULL when the divisor is 0 or NULL.
+
+    A divisor too wide for the offset to be added stays as it is.
+    """
+    d = F.coalesce(F.try_add(_col(den), F.lit(offset)), _col(den))
+    return F.try_divide(_col(num), d)
 
 
 def like_ratio(likes: Column | str, comments: Column | str) -> Column:
     """Likes per interaction as a double; NULL if either is NULL or comments is -1."""
-    d = (_col(comments) + F.lit(1)).cast("double")
+    d = F.coalesce(F.try_add(_col(comments), F.lit(1)), _col(comments)).cast("double")
     return F.when(d != 0, _col(likes).cast("double") / d)
