@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.merge import ACTION
 from strata.session import new_work_folder
 from strata.sources.tables import read_table, table_path, write_and_reload
 
@@ -21,3 +22,22 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None
     """Write ``df`` as table ``name`` of a fresh output root and return it."""
     out_root = out_root or new_work_folder(spark, "env")
     return write_and_reload(df, table_path(out_root, name), partition_by=partition_by)
+
+
+def publish_merge(spark: SparkSession, merged: DataFrame, name: str, out_root: str | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Write a merge result as table ``name`` without its actions; return it with them.
+
+    The merge is pinned in a folder of its own first, so the target may be
+    the table that the merge reads.
+    """
+    staged = write_and_reload(merged, table_path(new_work_folder(spark, "stage"), f"{name}_merge"))
+    publish(spark, staged.drop(ACTION), name, out_root, partition_by)
+    return staged
+
+
+def existing_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table, or None where ``root`` does not hold it yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return table(spark, root, name) if files.exists(path) else None

@@ -323,7 +323,7 @@ FROM pairs WHERE prev_date IS NOT NULL AND tenant_ok GROUP BY ALL
 
 # Per day and tenant: consecutive-day pairs, subscriptions lost and gained.
 SUBSCRIBER_CHURN_SQL = f"""
-WITH days AS ({_day_rows(['engagement_level', 'tenant_id', 'subscriber'])}),
+WITH days AS ({_day_rows(['tenant_id', 'subscriber'])}),
 kept AS (SELECT * FROM days WHERE ok),
 pairs AS (SELECT *, lag(subscriber) OVER (PARTITION BY user_id ORDER BY snapshot_date) AS prev_sub,
                  lag(snapshot_date) OVER (PARTITION BY user_id ORDER BY snapshot_date) AS prev_date FROM kept)
