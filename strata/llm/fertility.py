@@ -36,6 +36,8 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: Bands, one for each language and length class, are broadcast up to this number (10 MB).
+MAX_BROADCAST_BANDS = 100_000
 #: Quartile distances that a measure may lie outside the quartiles.
 BAND_WIDTH = 4.0
 #: The least quartile distance assumed, so that uniform corpora keep a band.
@@ -169,7 +171,11 @@ def quality_rules(
     outside = F.lit(False)
     for name in MEASURES:
         outside |= ~F.coalesce(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
-    bands = language_bands(rows, width)
+    folder = new_work_folder(spark, "language-bands")
+    language_bands(rows, width).write.parquet(folder)
+    bands = spark.read.parquet(folder)
+    if bands.count() <= MAX_BROADCAST_BANDS:  # a large language would otherwise meet its band in one task
+        bands = F.broadcast(bands)
     return (
         rows.join(bands, ["language", "length_class"], "left")
         .withColumn("kept", ~F.col("base_failed") & ~outside)
