@@ -119,3 +119,7 @@ def content_daily_repair(spark: SparkSession, root: str) -> DataFrame:
 def tenant_engagement_repair(spark: SparkSession, root: str) -> DataFrame:
     """Restore one row per tenant and write the repaired table."""
     return publish(spark, H.tenant_engagement_repair(table(spark, root, "tenant_engagement")), "tenant_engagement")
+
+
+def engagement_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return H.engagement_cohorts(table(spark, root, "user_snapshots"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.merge import ACTION
+from strata.operators.merge import ACTION, action_metrics
+from strata.plans.silver import silver_current_build
 from strata.session import new_work_folder
-from strata.sources.tables import read_table, table_path, write_and_reload
+from strata.sources.tables import read_table, table_path, write_and_reload, write_observed
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
@@ -25,15 +26,16 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None
 
 
 def publish_merge(spark: SparkSession, merged: DataFrame, name: str, out_root: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Write a merge result as table ``name`` without its actions; return it with them.
+                  partition_by: list[str] | None = None, status: str = "") -> tuple[DataFrame, dict]:
+    """Write a merge result as table ``name`` without its actions.
 
-    The merge is pinned in a folder of its own first, so the target may be
-    the table that the merge reads.
+    Returns the rows with their actions, and a summary: rows inserted, rows
+    updated and ``status``.  The merge is pinned in a folder of its own
+    first, so the target may be the table that the merge reads.
     """
-    staged = write_and_reload(merged, table_path(new_work_folder(spark, "stage"), f"{name}_merge"))
+    staged, counts = write_observed(merged, table_path(new_work_folder(spark, "stage"), f"{name}_merge"), action_metrics())
     publish(spark, staged.drop(ACTION), name, out_root, partition_by)
-    return staged
+    return staged, {**counts, "status": status}
 
 
 def existing_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -41,3 +43,22 @@ def existing_table(spark: SparkSession, root: str, name: str) -> DataFrame | Non
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return table(spark, root, name) if files.exists(path) else None
+
+
+def latest_table(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
+    """A table that runs replace: as published to ``out_root``, or else as ``root`` holds it."""
+    published = existing_table(spark, out_root, name)
+    return table(spark, root, name) if published is None else published
+
+
+def appended_table(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
+    """A table that runs append to: the rows of ``root`` and those appended in ``out_root``."""
+    history = table(spark, root, name)
+    appended = existing_table(spark, out_root, name) if out_root.rstrip("/") != root.rstrip("/") else None
+    return history if appended is None else history.unionByName(appended)
+
+
+def clean_users(spark: SparkSession, root: str) -> DataFrame:
+    """The stored clean users table, or its rebuild from the raw table where none is stored."""
+    stored = existing_table(spark, root, "users_clean")
+    return silver_current_build(raw(spark, root)) if stored is None else stored

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.clock import DEFAULT_CLOCK, RunClock
-from strata.jobs.common import raw, table
+from strata.jobs.common import clean_users, table
 from strata.plans import gold as G
 from strata.plans import governance as V
-from strata.plans import silver as S
 
 GOLD_TABLES = ["tenant_engagement", "user_snapshots", "content_daily"]
 
 
 def governed_silver_read(spark: SparkSession, root: str) -> DataFrame:
     """The clean users table as each reader role sees it (key and health columns)."""
-    silver = S.silver_current_build(raw(spark, root))
+    silver = clean_users(spark, root)
     cols = ["user_id", "tenant_id", "age", "body_mass_index", "blood_pressure_systolic", "blood_pressure_diastolic"]
     return V.governed_read_all_roles(silver.select(*cols), table(spark, root, "role_tenants"))
 
@@ -46,7 +45,7 @@ def governed_gold_read(spark: SparkSession, root: str) -> DataFrame:
 
 def role_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per reader role and tenant it can see, the number of visible clean users."""
-    silver = S.silver_current_build(raw(spark, root))
+    silver = clean_users(spark, root)
     per_tenant = silver.groupBy("tenant_id").agg(F.count(F.lit(1)).cast("bigint").alias("users"))
     return V.visible_tenant_counts(per_tenant, table(spark, root, "role_tenants")).select(V.ROLE, "tenant_id", "users")
 
@@ -55,7 +54,7 @@ def role_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
     """Repeated, NULL and dangling role-to-tenant grants."""
     mapping = table(spark, root, "role_tenants")
     pairs = mapping.groupBy("role_name", "tenant_id").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-    silver = S.silver_current_build(raw(spark, root))
+    silver = clean_users(spark, root)
     users = silver.where(F.col("tenant_id").isNotNull()).groupBy("tenant_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("matched_users"))
     j = pairs.join(users, "tenant_id", "left").select(
@@ -76,5 +75,5 @@ def governed_tenant_metrics(spark: SparkSession, root: str, clock: RunClock = DE
     The row filter keeps or drops whole tenants, so a role's metrics for a
     tenant equal the tenant's metrics: computed once, then filtered per role.
     """
-    metrics = G.tenant_metrics(S.silver_current_build(raw(spark, root)), clock.run_time)
+    metrics = G.tenant_metrics(clean_users(spark, root), clock.run_time)
     return V.visible_to_all_roles(metrics, table(spark, root, "role_tenants")).select(V.ROLE, *metrics.columns)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.clock import DEFAULT_CLOCK, RunClock
-from strata.jobs.common import raw, table
+from strata.jobs.common import clean_users, raw, table
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans import silver as S
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return S.silver_current_build(raw(spark, root))
+    return clean_users(spark, root)
 
 
 def tenant_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
