@@ -17,7 +17,7 @@ import tokenizers
 
 from strata.llm.token_counts import byte_symbols
 
-#: Words kept before the table starts afresh, which bounds a worker's memory.
+#: Words kept before rare ones are dropped, which bounds a worker's memory.
 MAX_WORDS = 200_000
 #: A private-use character, which normalisation leaves alone.
 SEPARATOR = "\uf8ff"
@@ -41,11 +41,24 @@ class WordTokens:
         self.tokens = np.zeros(0, np.int32)
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
+        self.batches = np.zeros(0, np.int64)
+
+    def _drop_rare(self) -> None:
+        """Keep the words that came in more than one batch, unless they fill half the table."""
+        kept = self.batches > 1
+        if kept.sum() > MAX_WORDS // 2:
+            return self._clear()
+        place = np.cumsum(kept) - 1
+        self.row = {word: int(place[i]) for word, i in self.row.items() if kept[i]}
+        self.tokens = self.tokens[ragged(self.first[kept], self.length[kept])]
+        self.length = self.length[kept]
+        self.first = np.cumsum(self.length) - self.length
+        self.batches = np.zeros(len(self.length), np.int64)
 
     def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The table row of each word; valid until the next call."""
         if len(self.row) > MAX_WORDS:
-            self._clear()
+            self._drop_rare()
         _, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         content = data.tobytes()
         words = [content[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist())]
@@ -56,8 +69,11 @@ class WordTokens:
             self.row.update(zip(new, range(len(self.first), len(self.first) + len(new))))
             self.first = np.concatenate([self.first, len(self.tokens) + np.cumsum(lengths) - lengths])
             self.length = np.concatenate([self.length, lengths])
+            self.batches = np.concatenate([self.batches, np.zeros(len(new), np.int64)])
             self.tokens = np.concatenate([self.tokens, np.fromiter((x for y in ids for x in y), np.int32, int(lengths.sum()))])
-        return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))[inverse]
+        rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        self.batches[rows] += 1
+        return rows[inverse]
 
 
 def piece_encoder(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], np.ndarray]:
@@ -80,25 +96,26 @@ class LowerCaseBpe:
         self.whole = tokenizers.Tokenizer.from_str(definition)
         self.model = self.whole.model
         self.pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}  # for str.translate
         self.special = regex.compile("|".join(regex.escape(x["content"]) for x in parsed["added_tokens"]) or r"(?!)")
         self.known: dict[str, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
-        if piece not in self.known:
-            if len(self.known) > MAX_WORDS:
-                self.known.clear()
-            shown = "".join(self.symbols[byte] for byte in piece.encode())
-            self.known[piece] = [token.id for token in self.model.tokenize(shown)]
-        return self.known[piece]
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        shown = piece.encode().decode("latin-1").translate(self.symbols)
+        ids = self.known[piece] = [token.id for token in self.model.tokenize(shown)]
+        return ids
 
     def __call__(self, words: list[str]) -> list[list[int]]:
-        normal = self.whole.normalizer.normalize_str(SEPARATOR.join(words)).split(SEPARATOR)
+        joined = SEPARATOR.join(words)
+        normal = self.whole.normalizer.normalize_str(joined).split(SEPARATOR)
         if len(normal) != len(words):  # a word holds the separator
             normal = [self.whole.normalizer.normalize_str(word) for word in words]
-        return [
-            self.whole.encode(word, add_special_tokens=False).ids
-            if self.special.search(word)
-            else [i for piece in self.pieces.findall(plain) for i in self._piece(piece)]
-            for word, plain in zip(words, normal)
-        ]
+        known, split, special = self.known, self.pieces.findall, self.special.search
+        rows = [[i for piece in split(word) for i in known.get(piece) or self._piece(piece)] for word in normal]
+        if special(joined):
+            for i, word in enumerate(words):
+                if special(word):
+                    rows[i] = self.whole.encode(word, add_special_tokens=False).ids
+        return rows
