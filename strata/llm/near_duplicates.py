@@ -244,9 +244,9 @@ def joining_links(left: list[dict], right: list[dict], similarity: float) -> lis
         for side in sides:
             count, share = np.zeros((len(side), len(chunk)), np.float32), np.zeros((len(side), len(chunk)), np.float32)
             for i, (shingles, weights) in enumerate(side):
-                a, b = np.searchsorted(shingles, [chunk[0], chunk[-1]])
-                at = np.searchsorted(chunk, shingles[a : b + 1])
-                count[i, at], share[i, at] = 1, np.sqrt(weights[a : b + 1] / weights.sum())
+                a, b = np.searchsorted(shingles, chunk[0]), np.searchsorted(shingles, chunk[-1], "right")
+                at = np.searchsorted(chunk, shingles[a:b])
+                count[i, at], share[i, at] = 1, np.sqrt(weights[a:b] / weights.sum())
             counts.append(count)
             shares.append(share)
         common += counts[0] @ counts[1].T

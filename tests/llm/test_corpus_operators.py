@@ -88,6 +88,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(spark, df.union(df)).collect()) == sorted(set(wanted))
 
 
+@pytest.mark.parametrize("columns", [1, 3, 50])
+def test_links_are_found_in_matrices_of_any_width(monkeypatch, columns):
+    rng = random.Random(5)
+    base = [[f"w{rng.randrange(500)}" for _ in range(60)] for _ in range(4)]
+    texts = [" ".join(base[i % 4][: 60 - i // 4] + [f"x{i}"]) for i in range(16)]
+    profiles = near_duplicates.profiled(pa.array(texts)).to_pylist()
+    rows = [{"node": i, "component": i, "profile": x} for i, x in enumerate(profiles)]
+    wanted = near_duplicates.joining_links(rows[:8], rows[8:], 0.8)
+    monkeypatch.setattr(near_duplicates, "MATRIX_COLUMNS", columns)
+    assert len(wanted) == 12
+    assert near_duplicates.joining_links(rows[:8], rows[8:], 0.8) == wanted
+
+
 def test_probability_jaccard_equals_its_definition():
     a, b = near_duplicates.profiled(pa.array(["a b c a b c a b c d e f g", "a b c a b c d e f g h"])).to_pylist()
     sets = [dict(zip(np.frombuffer(p, np.uint64, len(p) // 12).tolist(), np.frombuffer(p, np.float32, len(p) // 12, len(p) // 12 * 8).tolist())) for p in (a, b)]
