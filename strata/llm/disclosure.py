@@ -8,10 +8,14 @@ own information:
 
     disclosure = log(p(term, entity) / (p(term) p(entity))) / -log p(entity)
 
-It is 1 if every document with the term has the entity and near 0 for words
-in common use.  Terms at or above a threshold are removed or generalised
-wherever they stand near the entity.  Evidence counts once per distinct
-surrounding text, so copies of one page prove nothing.
+It is 1 if every text with the term has the entity and near 0 for words in
+common use.  Terms at or above a threshold are removed or generalised
+wherever they stand in a text with the entity.  Copies of a text count as
+one, so they prove nothing.
+
+An entity in few texts meets every word of them by chance.  There the measure
+is the term's own information as a share of the entity's, and only terms about
+as rare as the entity are removed.
 """
 
 from __future__ import annotations
@@ -35,19 +39,17 @@ PATTERNS = {
 NEEDS = {"email": "@", "phone": "+"}
 TERM = r"[\p{L}\p{N}]++"
 
-#: Characters before and after an entity in which terms are weighed.
-CONTEXT = 80
-#: Personal spans that fit into a context on one side, of all kinds together.
-NEIGHBOURS = 45
-#: Distinct surroundings in which term and entity must occur together.
-MIN_CONTEXTS = 3
+#: Texts in which term and entity must occur together, unless the entity has fewer.
+MIN_TEXTS = 3
+#: Texts with copies are broadcast up to this number (16 MB).
+MAX_BROADCAST_COPIES = 1_000_000
 #: Disclosure from which a term is replaced by its kind, and from which it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.5, 0.8
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str, kind: str) -> Column:
+def located(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches of ``pattern`` with their code point offsets.
 
     Splitting at the pattern gives the text between matches, whose lengths
@@ -116,64 +118,56 @@ def by_start(spans: Column) -> Column:
     )
 
 
-def _surroundings(text: Column, ordered: Column) -> Column:
-    """Per span, given in order of start, its normalised entity, a hash of what surrounds it, and the terms there.
+def _entities(ordered: Column) -> Column:
+    """The distinct normalised values of the spans, each with its kind."""
+    value = lambda s: F.when(s["kind"].isin("card", "phone"), _digits(s["value"])).otherwise(F.lower(s["value"]))
+    return F.array_distinct(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], value(s))))
 
-    Words cut by the edge of the context and words inside other spans are
-    left out.
-    """
-    near = lambda place: F.slice(ordered, F.greatest(place + 1 - NEIGHBOURS, F.lit(1)), F.lit(2 * NEIGHBOURS + 1))
-
-    def around(span: Column, place: Column) -> Column:
-        left_at = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        left = F.substring(text, left_at + 1, span["start"] - left_at)
-        right = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-        before = F.filter(located(left, TERM, "term"), lambda term: (term["start"] > 0) | (left_at == 0))
-        after = F.filter(located(right, TERM, "term"), lambda term: term["end"] < CONTEXT)
-        moved = lambda terms, by: F.transform(
-            terms,
-            lambda term: F.struct(
-                F.lower(term["value"]).alias("term"), (term["start"] + by).alias("start"), (term["end"] + by).alias("end")
-            ),
-        )
-        terms = F.filter(
-            F.concat(moved(before, left_at), moved(after, span["end"])),
-            lambda term: ~F.exists(near(place), lambda other: (other["start"] < term["end"]) & (term["start"] < other["end"])),
-        )
-        entity = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(
-            F.concat_ws(":", span["kind"], entity).alias("entity"), F.xxhash64(left, right).alias("context"), terms.alias("terms")
-        )
 
-    return F.transform(ordered, around)
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
 
+def _saved(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
+    folder = new_work_folder(spark, purpose)
+    table.write.parquet(folder)
+    return spark.read.parquet(folder)
 
-def disclosing_terms(documents: DataFrame, found: DataFrame, text_column: str) -> DataFrame:
-    """(entity, term, disclosure) of every pair at or above ``GENERALISE_FROM``.
 
-    ``found`` has ``row_key`` and ``surroundings`` for the documents with personal data.
+def disclosing_terms(spark: SparkSession, texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(text_key, term, disclosure) of the terms that disclose an entity of their text.
+
+    ``texts`` has ``text_key`` and ``content`` of all documents, ``found``
+    also the ``entities`` of those with personal data.  Copies of a text
+    weigh as much as one text together.
     """
-    near = found.select("row_key", F.explode("surroundings").alias("s")).select("row_key", "s.entity", "s.context", "s.terms")
-    entities = near.select("entity", "row_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_documents"))
-    terms = near.select("entity", "row_key", "context", F.explode("terms.term").alias("term"))
-    contexts = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-    together = terms.select("entity", "term", "row_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-    pairs = together.join(contexts.where(F.col("contexts") >= MIN_CONTEXTS), ["entity", "term"])
-    words = documents.select(
-        F.explode(F.array_distinct(F.split(F.lower(F.col(text_column)), r"[^\p{L}\p{N}]+"))).alias("term")
+    copies = _saved(spark, texts.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    if copies.count() <= MAX_BROADCAST_COPIES:
+        copies = F.broadcast(copies)
+    weighed = texts.join(copies, "text_key", "left").select("content", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    spread = weighed.select("weight", F.explode(_terms(F.col("content"))).alias("term")).groupBy("term").agg(
+        F.round(F.sum("weight")).alias("term_texts")
     )
-    spread = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_documents"))
-    total = documents.agg(F.count("*").alias("documents"))
-    shared = F.log(F.col("both") * F.col("documents") / (F.col("term_documents") * F.col("entity_documents")))
-    own = F.log(F.col("documents") / F.col("entity_documents"))
-    return (
-        pairs.join(entities, "entity")
-        .join(spread, "term")
-        .join(F.broadcast(total))  # one row
+    total = float(texts.agg(F.count_distinct("text_key")).first()[0])
+    once = found.dropDuplicates(["text_key"])
+    entities = once.select("text_key", F.explode("entities").alias("entity"))
+    sizes = entities.groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    entities = entities.join(sizes, "entity")
+    terms = once.select("text_key", F.explode(_terms(F.col("content"))).alias("term")).join(spread, "term")
+    least = F.when(F.col("entity_texts") < MIN_TEXTS, REMOVE_FROM).otherwise(GENERALISE_FROM)
+    # Term and entity share at most all texts of the entity, so a more common term cannot reach the threshold.
+    within = F.log(total / F.col("term_texts")) >= least * F.log(total / F.col("entity_texts")) - 1e-9
+    together = _saved(spark, terms.join(entities, "text_key").where(within), "terms-with-entities")
+    shared = F.log(F.col("both") * total / (F.col("term_texts") * F.col("entity_texts")))
+    own = F.log(total / F.col("entity_texts"))
+    pairs = (
+        together.groupBy("entity", "term", "entity_texts", "term_texts").agg(F.count("*").alias("both"))
         .withColumn("disclosure", F.when(own > 0, shared / own).otherwise(0.0))
-        .where(F.col("disclosure") >= GENERALISE_FROM)
+        .where((F.col("disclosure") >= least) & ((F.col("both") >= MIN_TEXTS) | (F.col("entity_texts") < MIN_TEXTS)))
         .select("entity", "term", "disclosure")
     )
+    return together.join(pairs, ["entity", "term"]).groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -202,30 +196,31 @@ def disclosures(spark: SparkSession, documents: DataFrame, id_column: str = "doc
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     key = F.sha2(F.concat_ws(":", F.col(id_column).cast("string"), text), 256)
-    folder = new_work_folder(spark, "personal-spans")
-    rows = documents.select(F.col(id_column).alias("id"), key.alias("row_key"), text.alias("content"), personal_spans(text).alias("spans"))
-    rows.withColumn("ordered", by_start(F.col("spans"))).select(
-        "id", "row_key", "spans",
-        F.when(F.size("spans") > 0, _surroundings(F.col("content"), F.col("ordered"))).alias("surroundings"),
-    ).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    near = found.where(F.size("spans") > 0).select("row_key", F.explode("surroundings").alias("s"))
+    texts = documents.select(F.xxhash64(text).alias("text_key"), text.alias("content"))
+    rows = documents.select(
+        F.col(id_column).alias("id"), key.alias("row_key"), F.xxhash64(text).alias("text_key"), text.alias("content"), personal_spans(text).alias("spans")
+    )
+    personal = F.size("spans") > 0
+    rows = _saved(
+        spark,
+        rows.select("id", "row_key", "text_key", "spans", F.when(personal, F.col("content")).alias("content"), F.when(personal, _entities(F.col("spans"))).alias("entities")),
+        "personal-spans",
+    )
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("term")
-    terms = (
-        near.select("row_key", "s.entity", F.explode("s.terms").alias("t"))
-        .select("row_key", "entity", "t.term", "t.start", "t.end")
-        .join(disclosing_terms(documents, found, text_column), ["entity", "term"])
-        .groupBy("row_key", "start", "end")
-        .agg(F.min(kind).alias("kind"), F.first("term").alias("value"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("terms"))
+    disclosing = disclosing_terms(spark, texts, rows.where(personal)).groupBy("text_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", kind))).alias("kinds")
+    )
+    words = F.filter(
+        F.array_distinct(F.regexp_extract_all("content", F.lit(TERM), F.lit(0))), lambda word: F.map_contains_key("kinds", F.lower(word))
     )
-    return found.join(terms, "row_key", "left").select(
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    free = lambda term: ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
+    named = lambda term: term.withField("kind", F.element_at("kinds", F.lower(term["value"])))
+    found = rows.join(disclosing, "text_key", "left").withColumn("pattern", F.when(F.col("kinds").isNotNull(), pattern))
+    terms = F.transform(F.filter(located(F.col("content"), F.col("pattern"), "term"), free), named)
+    return found.select(
         F.col("id").alias(id_column), "row_key", "spans",
-        F.coalesce(
-            F.transform("terms", lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"))),
-            F.expr(f"cast(array() as {SPANS})"),
-        ).alias("terms"),
+        F.when(F.col("pattern").isNotNull(), terms).otherwise(F.expr(f"cast(array() as {SPANS})")).alias("terms"),
     )
 
 

@@ -205,6 +205,21 @@ def test_terms_that_give_an_entity_away_are_masked(spark):
     assert clean[6:] == texts[6:]
 
 
+def test_disclosing_terms_are_masked_in_the_whole_text(spark):
+    # Names and addresses are made up for the test.
+    noise = ["river", "stone", "cloud", "paper", "green", "table", "horse", "music"]
+    rng = random.Random(3)
+    filler = lambda: " ".join(rng.choice(noise) for _ in range(30))
+    far = [f"Quillfeather {filler()} jo@made-up.test {filler()} QUILLFEATHER, {filler()}" for _ in range(6)]
+    once = [f"{filler()} al@made-up.test {filler()} Bramblewick {filler()}"]
+    texts = far + once + [filler() for _ in range(300)] + ["Quillfeathers and Bramblewick"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in disclosure.sanitise_documents(spark, df).orderBy("doc_id").collect()]
+    for text, masked in zip(texts[:7], clean):
+        assert masked == re.sub("(?i)quillfeather|bramblewick", "", re.sub(r"\w+@made-up.test", "[email]", text))
+    assert clean[7:] == texts[7:]
+
+
 def test_rule_measures_equal_plain_counts(spark, documents, rows):
     got = {r.doc_id: r for r in fertility.quality_rules(spark, documents, tokenizer_file("piece_bpe_32k.model")).collect()}
     for i, text in rows:
