@@ -11,8 +11,11 @@ such text:
 
 Each language has a band of accepted values for each measure and length
 class (texts of 2^k to 2^(k+1) tokens), since short texts vary more.  Bands
-are the quartiles over all such documents, widened by ``width`` times their
-distance.  Rules on length and repetition come first.
+are the quartiles over such documents, widened by ``width`` times their
+distance, or less where labelled documents show that more bad than good ones
+lie further out.  Sources weigh equally, so that a large bad one doesn't set
+the band, and classes with few documents share those of their neighbours.
+Rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.arrow_text import (
@@ -40,6 +43,14 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 MAX_BROADCAST_BANDS = 100_000
 #: Quartile distances that a measure may lie outside the quartiles.
 BAND_WIDTH = 4.0
+#: Steps of one quartile distance in which labelled documents narrow a band.
+STEPS = 4
+#: Documents that a band rests on, as far as there are so many.
+MIN_BAND_DOCUMENTS = 100
+#: Sources that these come from, as far as the language has so many.
+MIN_BAND_SOURCES = 5
+#: Quantiles that stand for the documents of one source, language and length class.
+QUANTILES = [(i + 0.5) / 20 for i in range(20)]
 #: The least quartile distance assumed, so that uniform corpora keep a band.
 LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.01, "token_entropy": 0.01}
 
@@ -124,21 +135,69 @@ def text_measures(spark: SparkSession, text: Column, model: bytes) -> Column:
     return measured(text)
 
 
-def language_bands(measures: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """Per language and length class the lowest and highest accepted value of each measure.
+def language_bands(measures: DataFrame) -> DataFrame:
+    """Per language and length class the quartiles of each measure, as ``<measure>_low`` and ``<measure>_high``.
 
     Quartiles are over the documents that pass the rules on length and
-    repetition; a group without any has no band and rejects nothing.
+    repetition.  A class with fewer than ``MIN_BAND_DOCUMENTS`` takes in the
+    nearest classes of its language until it has enough, and a language with
+    fewer those of the same length in all languages.
     """
-    quartiles = measures.where(~F.col("base_failed")).groupBy("language", "length_class").agg(
-        *(F.percentile_approx(name, [0.25, 0.75], 10_000).alias(name) for name in MEASURES)
+    parts = measures.where(~F.col("base_failed")).groupBy("language", "source", "length_class").agg(
+        F.count("*").alias("documents"), *(F.percentile_approx(name, QUANTILES, 10_000).alias(name) for name in MEASURES)
     )
-    bands = []
-    for name in MEASURES:
-        low, high = F.col(name)[0], F.col(name)[1]
-        reach = width * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
-        bands += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
-    return quartiles.select("language", "length_class", *bands)
+    folder = new_work_folder(measures.sparkSession, "source-quantiles")
+    parts.write.parquet(folder)
+    parts = measures.sparkSession.read.parquet(folder)
+    classes = measures.select("language", F.col("length_class").alias("for_class")).distinct()
+    sizes = parts.groupBy("language").agg(F.sum("documents").alias("size"), F.count_distinct("source").alias("sources"))
+    most = F.ceil(MIN_BAND_DOCUMENTS / F.least("sources", F.lit(MIN_BAND_SOURCES)))  # so that one source is never enough where there are others
+    parts = parts.join(sizes.select("language", "sources"), "language").withColumn("counted", F.least("documents", most)).drop("sources")
+    small = classes.join(sizes, "language", "left").where(F.coalesce("size", F.lit(0)) < MIN_BAND_DOCUMENTS).select("language", "for_class")
+    own = classes.join(parts, "language").withColumn("distance", F.abs(F.col("length_class") - F.col("for_class")))
+    others = parts.withColumn("source", F.concat_ws(":", "language", "source")).withColumnRenamed("language", "other")
+    others = small.join(others, F.col("for_class") == F.col("length_class")).where("other != language").drop("other").withColumn("distance", F.lit(1_000))
+    pool = own.unionByName(others)
+    near = pool.groupBy("language", "for_class", "distance").agg(F.sum("counted").alias("n"))
+    before = Window.partitionBy("language", "for_class").orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("nearer", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("nearer") < MIN_BAND_DOCUMENTS)
+    pool = pool.join(near.select("language", "for_class", "distance"), ["language", "for_class", "distance"])
+    of_source = pool.groupBy("language", "for_class", "source").agg(F.sum("documents").alias("of_source"))
+    points = pool.join(of_source, ["language", "for_class", "source"]).select(
+        "language", "for_class", F.ceil(1e6 * F.col("documents") / F.col("of_source")).cast("long").alias("weight"), F.explode(F.arrays_zip(*MEASURES)).alias("point")
+    )
+    quartiles = points.groupBy("language", F.col("for_class").alias("length_class")).agg(
+        *(F.percentile(F.round(f"point.{name}", 4), [0.25, 0.75], F.col("weight")).alias(name) for name in MEASURES)
+    )
+    return quartiles.select(
+        "language", "length_class", *(F.col(name)[i].alias(f"{name}_{side}") for name in MEASURES for i, side in enumerate(("low", "high")))
+    )
+
+
+def _beyond(name: str) -> list[Column]:
+    """How many quartile distances a measure lies below and above the quartiles; NULL without a band."""
+    low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+    spread = F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
+    return [(low - F.col(name)) / spread, (F.col(name) - high) / spread]
+
+
+def band_widths(judged: DataFrame, labels: DataFrame, width: float) -> list[float]:
+    """For both sides of each measure the width, up to ``width``, that tells labelled documents apart best.
+
+    ``labels`` has ``id`` and ``good``.  Best is where the bad documents
+    outside exceed the good ones by most.
+    """
+    steps = int(width * STEPS)
+    sides = [F.least(F.floor(x * STEPS), F.lit(steps)) for name in MEASURES for x in _beyond(name)]
+    outside = judged.where(~F.col("base_failed")).join(labels, "id").select("good", F.posexplode(F.array(*sides)).alias("side", "step"))
+    score = F.sum(F.when(F.col("good"), -1).otherwise(1))
+    gains = {(x["side"], x["step"]): x["gain"] for x in outside.where("step > 0").groupBy("side", "step").agg(score.alias("gain")).collect()}
+    widths = []
+    for side in range(len(sides)):
+        total = {k: sum(gains.get((side, i), 0) for i in range(k, steps + 1)) for k in range(steps, 0, -1)}
+        best = max(total, key=total.get, default=steps)  # the widest of equals
+        widths.append(width if best == steps else best / STEPS)
+    return widths
 
 
 def quality_rules(
@@ -148,18 +207,23 @@ def quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
+    source_column: str = "source",
+    labels: DataFrame | None = None,
     width: float = BAND_WIDTH,
 ) -> DataFrame:
     """Per document all measures, whether a base rule failed and whether it is kept.
 
     Measures are written once to the shared folder, as bands need all of them
     before the first verdict.  Documents without a language share a band.
+    ``labels`` has the id column and ``quality``, 1 for good documents and 0
+    for bad ones; without it all bands have the full ``width``.
     """
     measured = documents.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language"),
+        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"),
         text_measures(spark, F.col(text_column), model).alias("measures"),
-    ).select("id", "language", "measures.*")
+    ).select("id", "language", "source", "measures.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
@@ -168,16 +232,20 @@ def quality_rules(
         "length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
     ).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    outside = F.lit(False)
-    for name in MEASURES:
-        outside |= ~F.coalesce(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
     folder = new_work_folder(spark, "language-bands")
-    language_bands(rows, width).write.parquet(folder)
+    language_bands(rows).write.parquet(folder)
     bands = spark.read.parquet(folder)
     if bands.count() <= MAX_BROADCAST_BANDS:  # a large language would otherwise meet its band in one task
         bands = F.broadcast(bands)
-    return (
-        rows.join(bands, ["language", "length_class"], "left")
-        .withColumn("kept", ~F.col("base_failed") & ~outside)
-        .select(F.col("id").alias(id_column), *(x for x in rows.columns if x not in ("id", "language", "length_class")), "kept")
+    judged = rows.join(bands, ["language", "length_class"], "left")
+    sides = [x for name in MEASURES for x in _beyond(name)]
+    widths = [width] * len(sides)
+    if labels is not None:
+        known = labels.where(F.col("quality").isNotNull()).select(F.col(id_column).alias("id"), (F.col("quality") == 1).alias("good"))
+        widths = band_widths(judged, known, width)
+    outside = F.lit(False)
+    for side, most in zip(sides, widths):
+        outside |= F.coalesce(side > most, F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~outside).select(
+        F.col("id").alias(id_column), *(x for x in rows.columns if x not in ("id", "language", "source", "length_class")), "kept"
     )

@@ -86,9 +86,10 @@ def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Text measures of every document and whether the quality rules keep it."""
+    """Text measures of every document and whether the quality rules keep it; every third label is held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return fertility.quality_rules(spark, documents, tokenizer_file("piece_bpe_32k.model"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(F.col("doc_id"), 3) != 1)
+    return fertility.quality_rules(spark, documents, tokenizer_file("piece_bpe_32k.model"), labels=labels)
 
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:

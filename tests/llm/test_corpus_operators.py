@@ -237,6 +237,30 @@ def test_rule_measures_equal_plain_counts(spark, documents, rows):
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in text or "") and not (r.kept and failed)
 
 
+def test_rules_reject_junk_of_sparse_lengths_and_large_sources(spark):
+    # The junk is made up for the test: characters outside the vocabulary, which cost a token for each byte.
+    rng = random.Random(8)
+    words = "the of and river stone cloud paper green table horse music people water house year work day".split()
+    good = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    junk = lambda n: " ".join("".join(chr(0x13000 + rng.randrange(900)) for _ in range(3)) for _ in range(n))
+    rows = [(good(rng.randint(70, 110)), f"s{i % 8}") for i in range(400)]
+    bad = [(junk(3000), "s2")] + [(junk(rng.randint(7, 9) * 3), "hot") for _ in range(400)]
+    df = spark.createDataFrame([(i, *x, "en") for i, x in enumerate(rows + bad)], "doc_id long, text string, source string, lang string")
+    out = fertility.quality_rules(spark, df, tokenizer_file("piece_bpe_32k.model")).collect()
+    kept = {r.doc_id for r in out if r.kept}
+    assert kept == set(range(len(rows)))
+
+
+def test_labels_narrow_the_bands(spark):
+    rows = [(i, i % 2 == 0, False, 0.5, 0.0, 0.5 if i % 2 == 0 else 0.469) for i in range(40)]
+    judged = spark.createDataFrame(rows, "id long, good boolean, base_failed boolean, chars_per_token double, byte_share double, token_entropy double")
+    for name in fertility.MEASURES:
+        middle = 0.0 if name == "byte_share" else 0.5
+        judged = judged.withColumns({f"{name}_low": F.lit(middle), f"{name}_high": F.lit(middle)})
+    widths = fertility.band_widths(judged.drop("good"), judged.select("id", "good"), 4.0)
+    assert widths[:4] == [4.0] * 4 and 0 < widths[4] < 3 + 1e-9 and widths[5] == 4.0
+
+
 def test_language_model_scores(spark, monkeypatch):
     rng = random.Random(5)
     tongues = [[f"{x}{i}" for i in range(40)] for x in "pqr"]
