@@ -163,23 +163,35 @@ def near_duplicate_classes(
 
     Classes are the connected parts of all links of at least ``similarity``.
     Texts without words, NULL included, and rows without an id are in no
-    class with others.  Ids are whole numbers.
+    class with others.  Ids are whole numbers; different texts may share one.
     """
+    return _classed(spark, documents, id_column, text_column, similarity).select(F.col("doc_id").alias(id_column), "class_id")
+
+
+def _row_key(id_column: str, text_column: str) -> Column:
+    """A number for each pair of id and text."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column))
+
+
+def _classed(spark: SparkSession, documents: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
+    """(row_key, doc_id, class_id, chosen) of every document; ``chosen`` is the row key of the class's first document."""
 
     def saved(table: DataFrame, purpose: str) -> DataFrame:
         folder = new_work_folder(spark, purpose)
         table.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("content"))
+    texts = documents.select(
+        _row_key(id_column, text_column).alias("row_key"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("content")
+    )
     signed_texts = saved(
-        texts.select("doc_id", _by_slices(signed, "text_key long, bands array<long>")("content").alias("s")).select("doc_id", "s.*"),
+        texts.select("row_key", "doc_id", _by_slices(signed, "text_key long, bands array<long>")("content").alias("s")).select("row_key", "doc_id", "s.*"),
         "signatures",
     )
-    # Copies share a key; their least id stands for all of them from here on.
+    # Copies share a key; the row with their least id stands for all of them from here on.
     nodes = signed_texts.where("text_key is not null and doc_id is not null").groupBy("text_key").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")
-    )
+        F.min(F.struct("doc_id", "row_key")).alias("first"), F.first("bands").alias("bands")
+    ).select("text_key", "first", F.col("first.row_key").alias("node"), "bands")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(buckets.join(shared, "bucket"), "buckets")
@@ -203,25 +215,32 @@ def near_duplicate_classes(
     if not more.isEmpty():
         classes = connected_components(spark, links.union(more))
 
-    named = nodes.select("text_key", "node").join(classes, "node", "left").select("text_key", F.coalesce("component", "node").alias("class_id"))
+    named = saved(nodes.join(classes, "node", "left").select("text_key", "first", F.coalesce("component", "node").alias("component")), "text-classes")
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts > 1")
+    named = named.join(firsts.select("component", F.col("first").alias("of_class")), "component", "left").select(
+        "text_key", F.coalesce("of_class", "first").alias("first")
+    )
     return signed_texts.join(named, "text_key", "left").select(
-        F.col("doc_id").alias(id_column), F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")
+        "row_key",
+        "doc_id",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("class_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first.row_key", "row_key")).alias("chosen"),
     )
 
 
 def _profiles(spark: SparkSession, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, profile) of the texts named by ``wanted``, written to the shared folder."""
+    """(row_key, profile) of the texts named by ``wanted``, written to the shared folder."""
     if wanted.count() <= MAX_BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     folder = new_work_folder(spark, "profiles")
-    texts.join(wanted, "doc_id", "left_semi").select("doc_id", _by_slices(profiled, "binary")("content").alias("profile")).write.parquet(folder)
+    texts.join(wanted, "row_key", "left_semi").select("row_key", _by_slices(profiled, "binary")("content").alias("profile")).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
 def _linked(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity is high enough."""
-    profiles = _profiles(spark, texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    a, b = (profiles.select(F.col("doc_id").alias(x), F.col("profile").alias(f"profile_{x}")) for x in ("a", "b"))
+    profiles = _profiles(spark, texts, pairs.select(F.explode(F.array("a", "b")).alias("row_key")).distinct())
+    a, b = (profiles.select(F.col("row_key").alias(x), F.col("profile").alias(f"profile_{x}")) for x in ("a", "b"))
     return (
         pairs.join(a, "a").join(b, "b").where(_similarity("profile_a", "profile_b") >= similarity).select("a", "b").distinct()
     )
@@ -278,7 +297,7 @@ def _linked_across(spark: SparkSession, texts: DataFrame, members: DataFrame, si
     of about ``BLOCK_TEXTS`` texts, and every two blocks are compared in one
     step, so that the pairs of texts never become rows.
     """
-    profiles = _profiles(spark, texts, members.select(F.col("node").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "node")
+    profiles = _profiles(spark, texts, members.select(F.col("node").alias("row_key")).distinct()).withColumnRenamed("row_key", "node")
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     blocks = (
         members.join(sizes, "bucket")
@@ -306,21 +325,20 @@ def _linked_across(spark: SparkSession, texts: DataFrame, members: DataFrame, si
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each class, with all its columns: the one with the least id.
 
-    Of rows that repeat that id, one is kept.  Rows without an id are kept.
+    Of rows that repeat both id and text, one is kept.  Rows without an id are kept.
     """
-    classes = near_duplicate_classes(spark, documents, id_column, text_column)
     folder = new_work_folder(spark, "classes")
-    classes.groupBy(id_column).agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id")).where(
-        F.col(id_column).isNotNull()
+    _classed(spark, documents, id_column, text_column, SIMILARITY).where("doc_id is not null").groupBy("row_key").agg(
+        F.count("*").alias("rows"), F.min("chosen").alias("chosen")
     ).write.parquet(folder)
-    ids = spark.read.parquet(folder)
+    keys = spark.read.parquet(folder)
 
     def picked(condition: str) -> DataFrame:
-        chosen = ids.where(condition).select(id_column)
-        return F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_IDS else chosen
+        found = keys.where(condition).select(F.col("row_key").alias("picked_key"))
+        return F.broadcast(found) if found.count() <= MAX_BROADCAST_IDS else found
 
-    copies = picked(f"class_id != {id_column}")
-    kept = documents.join(copies, id_column, "left_anti").select(*documents.columns)
+    is_picked = _row_key(id_column, text_column) == F.col("picked_key")
+    kept = documents.join(picked("chosen != row_key"), is_picked, "left_anti")
     repeated = picked("rows > 1")
-    once = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.join(repeated, id_column, "left_anti").select(*documents.columns).union(once.select(*documents.columns))
+    once = kept.join(repeated, is_picked, "left_semi").dropDuplicates([id_column, text_column])
+    return kept.join(repeated, is_picked, "left_anti").union(once)

@@ -88,6 +88,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(spark, df.union(df)).collect()) == sorted(set(wanted))
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (2, c), (3, c + " more"), (None, a), (4, None), (4, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, near_duplicates.drop_near_duplicates(spark, df).collect()))
+    assert kept == Counter([(1, a), (2, b), (2, c), (None, a), *kept.keys() & {(4, None), (4, "")}])
+    assert any(i == 4 for i, _ in kept)
+    got = near_duplicates.near_duplicate_classes(spark, df).collect()
+    assert Counter((r.doc_id, r.class_id) for r in got) == Counter([(1, 1), (2, 1), (2, 2), (2, 2), (2, 2), (3, 2), (None, None), (4, 4), (4, 4)])
+
+
 @pytest.mark.parametrize("columns", [1, 3, 50])
 def test_links_are_found_in_matrices_of_any_width(monkeypatch, columns):
     rng = random.Random(5)
