@@ -140,13 +140,17 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int =
 
 
 def _sampled_features(documents: DataFrame, ids: DataFrame, id_column: str, text_column: str) -> np.ndarray:
-    """Features of the documents named by ``ids``, a bounded table of the same id column."""
+    """Features of one document for each of ``ids``, a bounded table of the same id column.
+
+    Of different texts with one id, the first in binary order is taken.
+    """
 
     @F.arrow_udf("binary")
     def rows(texts: pa.Array) -> pa.Array:
         return pa.array([x.tobytes() for part in slices(texts) for x in features(part)], pa.binary())
 
     found = documents.select(id_column, text_column).join(F.broadcast(ids), id_column, "left_semi")
+    found = found.groupBy(id_column).agg(F.min(text_column).alias(text_column))
     content = b"".join(bytes(row[0]) for row in found.select(rows(text_column)).collect())
     return np.frombuffer(content, np.float32).reshape(-1, N_FEATURES)
 
@@ -169,7 +173,7 @@ def train_quality_model(
     known = labels.where(usable & F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
     good = known.agg(F.avg((F.col(label_column) == 1).cast("double")).alias("share")).first()["share"]
     prior = min(max(good, 0.01), 0.99) if good else DEFAULT_PRIOR
-    draw = lambda ids: ids.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(sample_rows)
+    draw = lambda ids: ids.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(sample_rows)
     positive = _sampled_features(documents, draw(known.where(F.col(label_column) == 1)), id_column, text_column)
     unlabelled = _sampled_features(documents, draw(documents.where(usable & F.col(id_column).isNotNull())), id_column, text_column)
     return fit(positive, unlabelled, prior)

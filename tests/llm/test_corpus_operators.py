@@ -305,6 +305,15 @@ def test_quality_classifier_on_held_out_rows(spark):
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in out if r.doc_id % 3 == 1 and r.doc_id < 5000]) > 0.98
 
 
+def test_quality_sample_has_one_row_for_each_id(spark, monkeypatch):
+    rows = [(i, f"text number {i}", 1) for i in range(50)] + [(7, f"other text {i}", 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "fit", lambda positive, unlabelled, prior: fitted.extend([len(positive), len(unlabelled)]))
+    quality_classifier.train_quality_model(df.select("doc_id", "text"), df.select("doc_id", "quality"), F.lit(True), sample_rows=40)
+    assert fitted == [40, 40]
+
+
 def test_empty_tables(spark, documents, scratch):
     none = documents.limit(0)
     assert near_duplicates.near_duplicate_classes(spark, none).count() == 0
