@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    decontamination, disclosure, fertility, language_model, mixing, near_duplicates, quality_classifier, token_counts,
-    token_files, url_filter,
+    decontamination, disclosure, fertility, language_model, mixing, near_duplicates, quality_classifier, ranked_search,
+    token_counts, token_files, toxic_passages, url_filter, whitening,
 )
 from strata.session import new_work_folder
 
@@ -107,3 +107,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document and its number of toxic passages; every third is held out of training."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxic_passages.train_toxicity_model(spark, documents, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    found = documents.select("doc_id", held_out.alias("held_out"), toxic_passages.toxicity(spark, F.col("text"), model).alias("found"))
+    score = F.col("found.score")
+    return found.select(
+        "doc_id", "held_out", score.alias("score"), (score >= 0.7).cast("int").alias("predicted"),
+        F.size("found.passages").cast("long").alias("n_passages"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened embeddings, a row for each vector and component."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit_whitening(embeddings)
+    rows = whitening.whiten(spark, embeddings, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)) if len(model.explained) else F.array(F.lit(None).cast("double"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def benchmark_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return ranked_search.ranked_documents(
+        spark, spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")
+    )
