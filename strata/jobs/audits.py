@@ -11,7 +11,7 @@ from strata.jobs.common import publish, raw, table
 from strata.plans import audits as A
 from strata.plans import history as H
 from strata.plans import silver as S
-from strata.sources.tables import table_copy, table_path
+from strata.sources.tables import table_copy
 from strata.session import new_work_folder
 
 
@@ -86,7 +86,7 @@ def environment_promotion(spark: SparkSession, root: str, target_root: str | Non
     target_root = target_root or new_work_folder(spark, "env")
     parts = []
     for name in PROMOTED_TABLES:
-        counts = table_copy(spark, table_path(root, name), table_path(target_root, name))
+        counts = table_copy(spark, root, name, target_root)
         parts.append(counts.select(F.lit(name).alias("table_name"), "source_rows", "target_rows"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -111,14 +111,14 @@ def content_metrics_trend(spark: SparkSession, root: str) -> DataFrame:
     return H.content_metrics_trend(table(spark, root, "content_daily"))
 
 
-def content_daily_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Restore one row per content key and write the repaired table."""
-    return publish(spark, H.content_daily_repair(table(spark, root, "content_daily")), "content_daily")
+def content_daily_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Restore one row per content key; the repaired table replaces that of ``out_root``, which may be ``root``."""
+    return publish(spark, H.content_daily_repair(table(spark, root, "content_daily")), "content_daily", out_root)
 
 
-def tenant_engagement_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Restore one row per tenant and write the repaired table."""
-    return publish(spark, H.tenant_engagement_repair(table(spark, root, "tenant_engagement")), "tenant_engagement")
+def tenant_engagement_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Restore one row per tenant; the repaired table replaces that of ``out_root``, which may be ``root``."""
+    return publish(spark, H.tenant_engagement_repair(table(spark, root, "tenant_engagement")), "tenant_engagement", out_root)
 
 
 def engagement_cohorts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import publish, raw
+from strata.jobs.common import raw
 from strata.plans import silver as S
+from strata.session import new_work_folder
+from strata.streaming.silver_stream import SilverStream
 
 AS_OF = dt.datetime(2026, 10, 15, 23, 59, 59)
 
@@ -22,9 +24,11 @@ def current_users(spark: SparkSession, root: str) -> DataFrame:
     return S.silver_current_build(raw(spark, root))
 
 
-def rebuild_clean_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the clean users table and write it, replacing the previous one."""
-    return publish(spark, current_users(spark, root), "users_clean")
+def rebuild_clean_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the clean users table and write it, replacing the one of ``out_root``, by default a fresh environment."""
+    stream = SilverStream(spark, out_root or new_work_folder(spark, "env"))
+    stream.seed(S.clean_state(raw(spark, root)))
+    return stream.clean_table()
 
 
 def clean_table_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:

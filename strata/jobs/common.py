@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from strata.operators.merge import ACTION, action_metrics
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.operators.merge import ACTION, UNCHANGED, action_metrics
 from strata.plans.silver import silver_current_build
 from strata.session import new_work_folder
-from strata.sources.tables import read_table, table_path, write_and_reload, write_observed
+from strata.sources.tables import PARTITIONED, VERSIONED, read_table, table_exists, table_path, versions_path, write_and_reload
+from strata.sources.versions import VERSION, read_versions, versions, write_version
+
+RUN_LOG_SCHEMA = "run_no long, run_day date, step string, rows_inserted long, rows_updated long, rows_deleted long, status string"
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
@@ -18,31 +25,39 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None = None,
-            partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` of a fresh output root and return it."""
-    out_root = out_root or new_work_folder(spark, "env")
-    return write_and_reload(df, table_path(out_root, name), partition_by=partition_by)
+def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None = None) -> DataFrame:
+    """Write ``df`` as the whole table ``name`` of an environment, a fresh one by default, and return it.
 
+    ``out_root`` may be the environment that ``df`` is read from where the table is a versioned one.
+    """
+    out_root, day = out_root or new_work_folder(spark, "env"), PARTITIONED.get(name)
+    if name not in VERSIONED:
+        return write_and_reload(df, table_path(out_root, name), partition_by=[day] if day else None)
+    write_version(df, versions_path(out_root, name), day)
+    return read_table(spark, out_root, name).select(*df.columns)
 
-def publish_merge(spark: SparkSession, merged: DataFrame, name: str, out_root: str | None = None,
-                  partition_by: list[str] | None = None, status: str = "") -> tuple[DataFrame, dict]:
-    """Write a merge result as table ``name`` without its actions.
 
-    Returns the rows with their actions, and a summary: rows inserted, rows
-    updated and ``status``.  The merge is pinned in a folder of its own
-    first, so the target may be the table that the merge reads.
+def publish_merge(spark: SparkSession, merged: DataFrame, name: str, out_root: str, status: str,
+                  day: dt.date | None = None, keep: Column | None = None) -> tuple[DataFrame, dict]:
+    """Write a merge result as the next version of table ``name``.
+
+    Returns the rows with their actions, and a summary: rows inserted, updated and
+    deleted, and ``status``.  A merge that touches one ``day`` leaves the files of other
+    days alone, once the table has a version with a folder for each.  Of the merged
+    rows only those that meet ``keep`` are stored.
     """
-    staged, counts = write_observed(merged, table_path(new_work_folder(spark, "stage"), f"{name}_merge"), action_metrics())
-    publish(spark, staged.drop(ACTION), name, out_root, partition_by)
-    return staged, {**counts, "status": status}
+    folder, partition = versions_path(out_root, name), PARTITIONED.get(name)
+    only_day = day is not None and bool(versions(spark, folder))
+    rows = merged.where(F.col(partition) == F.lit(day)) if only_day else merged
+    written = write_version(rows, folder, partition, [day.isoformat()] if only_day else None, action_metrics(), keep)
+    stored = read_versions(spark, folder, T.StructType([*VERSIONED[name], T.StructField(ACTION, T.StringType())]), until=written.number)
+    action = F.when(F.col(VERSION) == written.number, F.col(ACTION)).otherwise(F.lit(UNCHANGED))
+    return stored.select(*VERSIONED[name].names, action.alias(ACTION)), {**written.note, "status": status}
 
 
 def existing_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The table, or None where ``root`` does not hold it yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return table(spark, root, name) if files.exists(path) else None
+    return table(spark, root, name) if table_exists(spark, root, name) else None
 
 
 def latest_table(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
@@ -62,3 +77,21 @@ def clean_users(spark: SparkSession, root: str) -> DataFrame:
     """The stored clean users table, or its rebuild from the raw table where none is stored."""
     stored = existing_table(spark, root, "users_clean")
     return silver_current_build(raw(spark, root)) if stored is None else stored
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The summary of every step that finished in an environment."""
+    stored = existing_table(spark, root, "run_log")
+    return spark.createDataFrame([], RUN_LOG_SCHEMA) if stored is None else stored
+
+
+def next_run(spark: SparkSession, root: str) -> int:
+    """The number of the next run to be logged."""
+    return (run_log(spark, root).agg(F.max("run_no")).first()[0] or 0) + 1
+
+
+def log_step(spark: SparkSession, root: str, run_no: int, day: dt.date, step: str, summary: dict) -> dict:
+    """Append a finished step's summary to the run log of an environment, and return it with its name."""
+    row = (run_no, day, step, *(int(summary.get(c, 0)) for c in ("rows_inserted", "rows_updated", "rows_deleted")), summary["status"])
+    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(root, "run_log"))
+    return {"step": step, **summary}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "_action"
-INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
+INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -21,14 +21,15 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str])
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], newer_by: str | None = None) -> DataFrame:
     """Type-1 upsert on unique keys.
 
     A matched target row takes every source column, NULLs included, with no
     recency check; new keys are inserted; other target rows stay.  Both
     sides must be unique on ``keys`` and carry the same columns.  One full
     outer join on the keys: the side is chosen by a presence marker, never
-    by ``coalesce``, so a NULL in the source still overwrites.
+    by ``coalesce``, so a NULL in the source still overwrites.  With ``newer_by``,
+    a source row whose value there is less than the target's changes nothing.
     """
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
@@ -36,6 +37,9 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
     cond = reduce(lambda a, b: a & b, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in keys])
     j = t.join(s, cond, "full_outer")
     from_source = F.col("s__present").isNotNull()
+    if newer_by:
+        older = F.coalesce(F.col(f"s__{newer_by}") < F.col(f"t__{newer_by}"), F.lit(False))
+        from_source = from_source & ~older
     action = (
         F.when(from_source & F.col("t__present").isNotNull(), F.lit(UPDATE))
         .when(from_source, F.lit(INSERT))
@@ -76,9 +80,8 @@ def keyed_merge(target: DataFrame, source: DataFrame, keys: list[str],
 
 
 def action_metrics() -> list:
-    """Aggregates counting a merge's inserted and updated rows, for ``observe``."""
-    a = F.col(ACTION)
-    return [F.count_if(a == INSERT).alias("rows_inserted"), F.count_if(a == UPDATE).alias("rows_updated")]
+    """Aggregates counting a merge's inserted, updated and deleted rows, for ``observe``."""
+    return [F.count_if(F.col(ACTION) == a).alias(f"rows_{name}") for a, name in ((INSERT, "inserted"), (UPDATE, "updated"), (DELETE, "deleted"))]
 
 
 def action_counts(merged: DataFrame) -> DataFrame:

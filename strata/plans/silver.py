@@ -13,16 +13,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.clock import ntz_literal
 from strata.functions.conversions import tenant_key, try_boolean, try_date, try_number
 from strata.operators.dedup import newest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE, merge_scd1
-from strata.schemas import PROFILE_COLUMNS, PROFILE_FIELDS, SILVER_COLUMNS
+from strata.schemas import PROFILE_COLUMNS, PROFILE_FIELDS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 KEY = "user_id"
 VERSION_ORDER = ["load_timestamp", "source_file_name"]
 MERGE_STATUS = "Transformation completed successfully"
+# The raw record that a stored clean row rests on; its order decides which of two versions is newer.
+RECORD = "raw_record"
+RECORD_ORDER = [*VERSION_ORDER, *PROFILE_COLUMNS]
+CLEAN_STATE_SCHEMA = T.StructType([*SILVER_SCHEMA, T.StructField(RECORD, T.StructType([RAW_SCHEMA[c] for c in RECORD_ORDER]))])
 
 
 def typed_column(name: str, kind: str):
@@ -66,6 +71,17 @@ def silver_current_build(raw: DataFrame) -> DataFrame:
     return silver_projection(newest_versions(raw)).select(*SILVER_COLUMNS)
 
 
+def with_record(newest: DataFrame) -> DataFrame:
+    """Raw versions typed into the clean columns, each with the raw record it rests on."""
+    recorded = newest.withColumn(RECORD, F.struct(*RECORD_ORDER))
+    return silver_projection(recorded, keep=[RECORD]).select(*CLEAN_STATE_SCHEMA.names)
+
+
+def clean_state(raw: DataFrame) -> DataFrame:
+    """The clean users table with the raw record of each row."""
+    return with_record(newest_versions(raw))
+
+
 def silver_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The clean table as it stood after the loads up to ``as_of``."""
     t = ntz_literal(as_of)

@@ -2,6 +2,10 @@
 
 A table ``name`` of environment ``root`` lives at ``{root}/{name}.parquet``.
 An environment (dev, qa, prod, or a backup) is nothing more than a root.
+
+Tables that runs replace keep their versions beside that, at
+``{root}/{name}.versions`` (see ``strata.sources.versions``); ``read_table`` takes the
+latest one.  Tables that runs append to are plain folders.
 """
 
 from __future__ import annotations
@@ -9,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.schemas import CONTENT_METRICS_SCHEMA, SILVER_SCHEMA, TENANT_METRICS_SCHEMA
+from strata.sources.versions import VERSION, file_system, read_versions, versions, write_version
+
 # Tables of one environment, by layer.
 LAYER_TABLES: list[tuple[str, str]] = [
     ("bronze", "profile_raw"),
@@ -19,28 +26,47 @@ LAYER_TABLES: list[tuple[str, str]] = [
     ("governance", "role_tenants"),
 ]
 
+# Tables that runs replace.
+VERSIONED = {"users_clean": SILVER_SCHEMA, "tenant_engagement": TENANT_METRICS_SCHEMA, "content_daily": CONTENT_METRICS_SCHEMA}
+# Dated tables, so that a reader of one day opens only its files.
+PARTITIONED = {"user_snapshots": "snapshot_date", "content_daily": "snapshot_date"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def versions_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The table as last written."""
+    stored = read_versions(spark, versions_path(root, name), VERSIONED[name]) if name in VERSIONED else None
+    return spark.read.parquet(table_path(root, name)) if stored is None else stored.drop(VERSION)
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    fs, path = file_system(spark, table_path(root, name))
+    return fs.exists(path) or bool(versions(spark, versions_path(root, name)))
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` of ``root`` and return its path.
+def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the files of the table at ``path`` lie in a folder for each value of ``column``."""
+    fs, p = file_system(spark, path)
+    return fs.getFileStatus(p).isDirectory() and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
 
-    Never point this at a table the plan of ``df`` still reads: write the
-    new state under another root instead.
+
+def append_rows(rows: DataFrame, root: str, name: str) -> None:
+    """Append to a plain table in the layout that it has, or in its declared one if it is new.
+
+    Spark reads only one of both layouts of a table, so they must not mix.
     """
-    path = table_path(root, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    path, day = table_path(root, name), PARTITIONED.get(name)
+    writer = rows.write.mode("append")
+    if day and (not table_exists(rows.sparkSession, root, name) or is_partitioned(rows.sparkSession, path, day)):
+        writer = writer.partitionBy(day)
     writer.parquet(path)
-    return path
 
 
 def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite",
@@ -79,19 +105,19 @@ def write_observed(df: DataFrame, path: str, metrics: list, mode: str = "overwri
     return df.sparkSession.read.parquet(path).select(*cols), obs.get
 
 
-def table_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a whole table, replacing the target; returns source and target row counts.
+def table_copy(spark: SparkSession, root: str, name: str, target_root: str) -> DataFrame:
+    """Copy a whole table to another environment, replacing the one there; returns both row counts.
 
-    The source count is observed while the copy is written, so the source is
-    scanned once.
+    The copy has the table's declared layout, whatever that of the source.  The
+    source count is observed while the copy is written, so the source is scanned once.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("copy")
-    spark.read.parquet(source).observe(obs, F.count(F.lit(1)).alias("rows")) \
-        .write.mode("overwrite").parquet(target)
-    source_rows = obs.get["rows"]
-    target_rows = spark.read.parquet(target).count()
+    rows, day = read_table(spark, root, name), PARTITIONED.get(name)
+    count = F.count(F.lit(1)).alias("rows")
+    if name in VERSIONED:
+        source_rows = write_version(rows, versions_path(target_root, name), day, metrics=[count]).note["rows"]
+    else:
+        source_rows = write_observed(rows, table_path(target_root, name), [count], partition_by=[day] if day else None)[1]["rows"]
+    target_rows = read_table(spark, target_root, name).count()
     return spark.createDataFrame([(source_rows, target_rows)], "source_rows long, target_rows long")
 
 
