@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from strata.plans.silver import silver_current_build
 from strata.session import new_work_folder
 from strata.sources.tables import PARTITIONED, VERSIONED, read_table, table_exists, table_path, versions_path, write_and_reload
 from strata.sources.versions import VERSION, read_versions, versions, write_version
+from strata.streaming.silver_stream import SilverStream
 
 RUN_LOG_SCHEMA = "run_no long, run_day date, step string, rows_inserted long, rows_updated long, rows_deleted long, status string"
 
@@ -31,6 +32,10 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None
     ``out_root`` may be the environment that ``df`` is read from where the table is a versioned one.
     """
     out_root, day = out_root or new_work_folder(spark, "env"), PARTITIONED.get(name)
+    if name == "users_clean":
+        stream = SilverStream(spark, out_root)
+        stream.replace(df)
+        return stream.clean_table()
     if name not in VERSIONED:
         return write_and_reload(df, table_path(out_root, name), partition_by=[day] if day else None)
     write_version(df, versions_path(out_root, name), day)
@@ -38,18 +43,17 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None
 
 
 def publish_merge(spark: SparkSession, merged: DataFrame, name: str, out_root: str, status: str,
-                  day: dt.date | None = None, keep: Column | None = None) -> tuple[DataFrame, dict]:
+                  day: dt.date | None = None) -> tuple[DataFrame, dict]:
     """Write a merge result as the next version of table ``name``.
 
     Returns the rows with their actions, and a summary: rows inserted, updated and
     deleted, and ``status``.  A merge that touches one ``day`` leaves the files of other
-    days alone, once the table has a version with a folder for each.  Of the merged
-    rows only those that meet ``keep`` are stored.
+    days alone, once the table has a version with a folder for each.
     """
     folder, partition = versions_path(out_root, name), PARTITIONED.get(name)
     only_day = day is not None and bool(versions(spark, folder))
     rows = merged.where(F.col(partition) == F.lit(day)) if only_day else merged
-    written = write_version(rows, folder, partition, [day.isoformat()] if only_day else None, action_metrics(), keep)
+    written = write_version(rows, folder, partition, [day.isoformat()] if only_day else None, action_metrics())
     stored = read_versions(spark, folder, T.StructType([*VERSIONED[name], T.StructField(ACTION, T.StringType())]), until=written.number)
     action = F.when(F.col(VERSION) == written.number, F.col(ACTION)).otherwise(F.lit(UNCHANGED))
     return stored.select(*VERSIONED[name].names, action.alias(ACTION)), {**written.note, "status": status}
@@ -92,6 +96,8 @@ def next_run(spark: SparkSession, root: str) -> int:
 
 def log_step(spark: SparkSession, root: str, run_no: int, day: dt.date, step: str, summary: dict) -> dict:
     """Append a finished step's summary to the run log of an environment, and return it with its name."""
-    row = (run_no, day, step, *(int(summary.get(c, 0)) for c in ("rows_inserted", "rows_updated", "rows_deleted")), summary["status"])
-    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(root, "run_log"))
+    values = {"run_no": run_no, "run_day": day, "step": step, "rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0, **summary}
+    columns = [field.split() for field in RUN_LOG_SCHEMA.split(", ")]
+    row = spark.range(1, numPartitions=1).select(*(F.lit(values[name]).cast(kind).alias(name) for name, kind in columns))
+    row.write.mode("append").parquet(table_path(root, "run_log"))
     return {"step": step, **summary}

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.clock import DEFAULT_CLOCK, RunClock
-from strata.jobs.common import clean_users, table
+from strata.jobs.common import clean_users, raw, table
 from strata.plans import gold as G
 from strata.plans import governance as V
+from strata.sources.tables import LAYER_TABLES
 
 GOLD_TABLES = ["tenant_engagement", "user_snapshots", "content_daily"]
 
@@ -43,6 +44,36 @@ def governed_gold_read(spark: SparkSession, root: str) -> DataFrame:
     return out.select(V.ROLE, "table_name", "visible_rows", everything.cast("bigint").alias("total_rows"))
 
 
+def read_as_role(spark: SparkSession, root: str, name: str, role: str) -> DataFrame:
+    """A layer table as one role sees it; fails before anything is read if the role has no grant on the layer."""
+    layer = dict((t, layer) for layer, t in LAYER_TABLES)[name]
+    V.check_layer_grant(role, layer)
+    if layer == "bronze":
+        return raw(spark, root)  # has no tenants yet; its readers see all rows
+    rows = clean_users(spark, root) if name == "users_clean" else table(spark, root, name)
+    return V.governed_read(rows, role, table(spark, root, "role_tenants"))
+
+
+def role_layer_access(spark: SparkSession, root: str) -> DataFrame:
+    """Per reader role and layer table, whether the role may read it and how many rows it then sees."""
+    mapping = table(spark, root, "role_tenants")
+    roles = V.reader_roles(mapping)
+    parts = []
+    for layer, name in [x for x in LAYER_TABLES if x[0] in ("bronze", "silver", "gold")]:
+        if layer == "bronze":
+            total = raw(spark, root).agg(F.count(F.lit(1)).alias("n"))
+            seen = roles.join(F.broadcast(total))
+        else:
+            rows = clean_users(spark, root) if name == "users_clean" else table(spark, root, name)
+            per_tenant = rows.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"))
+            seen = V.visible_tenant_counts(per_tenant, mapping).groupBy(V.ROLE).agg(F.sum("n").alias("n"))
+        granted = V.is_granted(F.col(V.ROLE), layer)
+        parts.append(roles.join(seen, V.ROLE, "left").select(
+            V.ROLE, F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), granted.alias("granted"),
+            F.when(granted, F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint").alias("visible_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def role_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per reader role and tenant it can see, the number of visible clean users."""
     silver = clean_users(spark, root)

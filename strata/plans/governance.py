@@ -21,11 +21,28 @@ ALL_ROWS_ROLES = ["SYSADMIN", "DEVELOPER_ROLE"]
 CLEAR_TEXT_ROLES = ["SYSADMIN", "ANALYST_ROLE"]
 # Roles that exist whether or not the mapping names them.
 BUILTIN_ROLES = ["SYSADMIN", "DEVELOPER_ROLE", "ANALYST_ROLE", "QA_ROLE"]
+# The layers a role may read at all; roles not named here may read none.
+LAYER_GRANTS = {
+    "SYSADMIN": ["bronze", "silver", "gold"],
+    "DEVELOPER_ROLE": ["bronze", "silver", "gold"],
+    "ANALYST_ROLE": ["silver", "gold"],
+    "QA_ROLE": ["silver", "gold"],
+}
 MASK_TOKEN = "***MASKED***"
 
 ROLE = "reader_role"
 
 
+def check_layer_grant(role: str, layer: str) -> None:
+    """Raise unless ``role`` may read ``layer``, whatever tenants are mapped to it."""
+    if layer not in LAYER_GRANTS.get(role, []):
+        raise PermissionError(f"{role} has no grant on the {layer} layer")
+
+
+def is_granted(role: Column, layer: str) -> Column:
+    return role.isin(*[r for r, layers in LAYER_GRANTS.items() if layer in layers])
+
+
 def reader_roles(mapping: DataFrame) -> DataFrame:
     """Built-in roles plus every distinct non-NULL role named by the mapping (exact text)."""
     spark = mapping.sparkSession

@@ -10,7 +10,7 @@ latest one.  Tables that runs append to are plain folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.schemas import CONTENT_METRICS_SCHEMA, SILVER_SCHEMA, TENANT_METRICS_SCHEMA
@@ -85,16 +85,20 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_observed(df: DataFrame, path: str, metrics: list, mode: str = "overwrite",
-                   partition_by: list[str] | None = None, drop: list[str] | None = None) -> tuple[DataFrame, dict]:
+                   partition_by: list[str] | None = None, drop: list[str] | None = None,
+                   keep: Column | None = None) -> tuple[DataFrame, dict]:
     """Write ``df`` while computing aggregate ``metrics`` in the same pass.
 
     Returns the written table and the metric values; ``drop`` names columns
-    used by the metrics but not stored.
+    used by the metrics but not stored.  The metrics cover all rows, of which
+    only those that meet ``keep`` are written.
     """
     from pyspark.sql import Observation
 
     obs = Observation("write")
     observed = df.observe(obs, *metrics)
+    if keep is not None:
+        observed = observed.where(keep)
     if drop:
         observed = observed.drop(*drop)
     writer = observed.write.mode(mode)

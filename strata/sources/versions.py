@@ -20,7 +20,6 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION = "version"
@@ -134,8 +133,8 @@ def write_version(
     if keep is not None:
         rows = rows.where(keep)
     if partition_by:
-        # Files of a similar size, each within one partition.
-        rows = rows.hint("rebalance", F.col(partition_by))
+        # One task, and so one file, for each partition.
+        rows = rows.repartition(partition_by)
     writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
     writer.parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
