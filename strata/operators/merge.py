@@ -21,15 +21,14 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str])
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], newer_by: str | None = None) -> DataFrame:
+def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Type-1 upsert on unique keys.
 
     A matched target row takes every source column, NULLs included, with no
     recency check; new keys are inserted; other target rows stay.  Both
     sides must be unique on ``keys`` and carry the same columns.  One full
     outer join on the keys: the side is chosen by a presence marker, never
-    by ``coalesce``, so a NULL in the source still overwrites.  With ``newer_by``,
-    a source row whose value there is less than the target's changes nothing.
+    by ``coalesce``, so a NULL in the source still overwrites.
     """
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
@@ -37,9 +36,6 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], newer_by:
     cond = reduce(lambda a, b: a & b, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in keys])
     j = t.join(s, cond, "full_outer")
     from_source = F.col("s__present").isNotNull()
-    if newer_by:
-        older = F.coalesce(F.col(f"s__{newer_by}") < F.col(f"t__{newer_by}"), F.lit(False))
-        from_source = from_source & ~older
     action = (
         F.when(from_source & F.col("t__present").isNotNull(), F.lit(UPDATE))
         .when(from_source, F.lit(INSERT))
@@ -51,6 +47,21 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], newer_by:
     )
 
 
+def merge_newest(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
+    """Upsert on a unique key where the row with the greater ``version`` wins, and the source's if they are equal.
+
+    Whole rows are chosen, so the plan stays small however many columns they have.
+    """
+    row = F.struct(*target.columns)
+    both = target.select(key, row.alias("old")).join(source.select(key, row.alias("new")), key, "full_outer")
+    older = F.coalesce(F.col(f"new.{version}") < F.col(f"old.{version}"), F.lit(False))
+    action = (
+        F.when(F.col("new").isNull() | older, F.lit(UNCHANGED)).when(F.col("old").isNull(), F.lit(INSERT)).otherwise(F.lit(UPDATE))
+    )
+    chosen = F.when(F.col(ACTION) == UNCHANGED, F.col("old")).otherwise(F.col("new"))
+    return both.withColumn(ACTION, action).select(chosen.alias("chosen"), ACTION).select("chosen.*", ACTION)
+
+
 def keyed_merge(target: DataFrame, source: DataFrame, keys: list[str],
                 update_columns: list[str] | None = None) -> DataFrame:
     """Upsert where the target may repeat a key and NULL keys match.
