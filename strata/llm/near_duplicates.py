@@ -20,6 +20,7 @@ then still in different classes is compared across them, block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,12 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 8
 #: Texts to compare are picked out by a broadcast of their ids up to this number (16 MB).
 MAX_BROADCAST_IDS = 2_000_000
-#: Texts of a bucket that are compared with each other or another block in one step.
+#: Texts of a bucket that are compared with each other or another block in one step: at most about so many,
 BLOCK_TEXTS = 128
+#: and of about so many bytes of profiles, as a row holds two blocks.
+BLOCK_BYTES = 1_000_000
+#: Bytes of text that are signed or profiled in one step, which take some fifty times as much memory.
+TEXT_BYTES = 500_000
 #: Shingles for which the comparison holds a matrix at a time.
 MATRIX_COLUMNS = 16_384
 
@@ -145,7 +150,7 @@ def probability_jaccard(left: bytes, right: bytes) -> float:
 def _by_slices(function, kind: str) -> Column:
     @F.arrow_udf(kind)
     def applied(texts: pa.Array) -> pa.Array:
-        parts = [function(part) for part in slices(texts)]
+        parts = [function(part) for part in slices(texts, TEXT_BYTES)]
         return pa.concat_arrays(parts) if parts else function(texts)
 
     return applied
@@ -173,14 +178,17 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column))
 
 
+def saved_table(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
+    """The table written to the shared folder and read from there."""
+    folder = new_work_folder(spark, purpose)
+    table.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _classed(spark: SparkSession, documents: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
     """(row_key, doc_id, class_id, chosen) of every document; ``chosen`` is the row key of the class's first document."""
 
-    def saved(table: DataFrame, purpose: str) -> DataFrame:
-        folder = new_work_folder(spark, purpose)
-        table.write.parquet(folder)
-        return spark.read.parquet(folder)
-
+    saved = partial(saved_table, spark)
     texts = documents.select(
         _row_key(id_column, text_column).alias("row_key"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("content")
     )
@@ -294,24 +302,24 @@ def _linked_across(spark: SparkSession, texts: DataFrame, members: DataFrame, si
     """Links (a, b) that join different components within a bucket.
 
     ``members`` has (bucket, node, component).  A bucket is dealt into blocks
-    of about ``BLOCK_TEXTS`` texts, and every two blocks are compared in one
-    step, so that the pairs of texts never become rows.
+    that are small however long its texts are, and every two blocks are compared in
+    one step, so that the pairs of texts never become rows.  The pairs of blocks are dealt
+    out over all tasks, so no task has a whole bucket.
     """
     profiles = _profiles(spark, texts, members.select(F.col("node").alias("row_key")).distinct()).withColumnRenamed("row_key", "node")
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
-    blocks = (
-        members.join(sizes, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .join(profiles, "node")
-        .groupBy("bucket", "block")
-        .agg(F.collect_list(F.struct("node", "component", "profile")).alias("texts"))
+    weighed = members.join(profiles.select("node", F.length("profile").alias("bytes")), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES))
+    sizes = saved_table(spark, weighed.groupBy("bucket").agg(blocks.alias("blocks")), "bucket-sizes")
+    dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    texts_of = dealt.join(profiles, "node").groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "profile")).alias("texts"))
+    texts_of = saved_table(spark, texts_of, "blocks")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pairs = sizes.select("bucket", "blocks", F.explode(every).alias("block")).select(
+        "bucket", "block", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other")
+    )
+    pairs = pairs.join(texts_of.withColumnRenamed("texts", "left_texts"), ["bucket", "block"]).join(
+        texts_of.select("bucket", F.col("block").alias("other"), F.col("texts").alias("right_texts")), ["bucket", "other"]
     )
-    folder = new_work_folder(spark, "blocks")
-    blocks.write.parquet(folder)
-    blocks = spark.read.parquet(folder)
-    pairs = blocks.withColumnRenamed("texts", "left_texts").join(
-        blocks.select("bucket", F.col("block").alias("other"), F.col("texts").alias("right_texts")), "bucket"
-    ).where("block <= other")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,6 +34,8 @@ SAMPLE_ROWS = 20_000
 HIDDEN = 32
 STEPS = 2_500
 BATCH = 512
+#: Bytes of text that are scored in one step, which take some fifty times as much memory.
+TEXT_BYTES = 500_000
 #: The class prior where no labelled document is bad or none is labelled.
 DEFAULT_PRIOR = 0.9
 
@@ -190,7 +192,7 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Col
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        parts = [_model(shared).score(features(part)) for part in slices(texts)]
+        parts = [_model(shared).score(features(part)) for part in slices(texts, TEXT_BYTES)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return scored(text)
