@@ -24,6 +24,8 @@ from strata.llm.arrow_text import ALPHANUMERIC, LOWER, slices, span_hashes, utf8
 from strata.llm.sharing import Shared, share
 
 WINDOW = 10
+#: Shorter items are no reason to drop a document.
+MIN_ITEM_WORDS = 5
 #: The automaton is held by every Python worker; larger benchmarks are refused.
 MAX_BENCHMARK_BYTES = 64_000_000
 #: Stands for every word that the benchmark lacks.
@@ -156,6 +158,14 @@ def contamination(
     ).select(id_column, "found.*")
 
 
-def decontaminate(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents in which no benchmark passage occurs, with all their columns."""
-    return documents.where(find_passages(spark, F.col(text_column), benchmark)["n_hit"] == 0)
+def decontaminate(
+    spark: SparkSession, documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_text_column: str = "text"
+) -> DataFrame:
+    """The documents in which no benchmark passage occurs, with all their columns.
+
+    Items of fewer than ``MIN_ITEM_WORDS`` words, such as one-word answers, occur in many
+    texts that never saw the benchmark, and exclude none.
+    """
+    words = F.regexp_count(item_text_column, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    telling = benchmark.where(words >= MIN_ITEM_WORDS)
+    return documents.where(find_passages(spark, F.col(text_column), telling)["n_hit"] == 0)

@@ -77,18 +77,18 @@ def mix_sources(
     """Every document as often as drawn, in an order shuffled over all copies.
 
     Returns the columns of ``documents`` and ``copy`` (1, 2, ...).  Rows with
-    equal ids are repeated equally often; rows without an id draw as one.
+    equal ids are repeated equally often; rows without an id draw by their content.
     """
     rates = source_rates(documents, weights, total, source_column).drop("rate")
     if rates.count() <= MAX_BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    id_ = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
+    id_ = F.coalesce(F.col(id_column).cast("string"), F.concat(F.lit("content "), F.xxhash64(*documents.columns)))
     draws = F.transform(
         F.sequence(F.lit(1), F.col("mixed_parts")),
         lambda part: F.size(F.filter("mixed_steps", lambda reached: reached <= uniform(id_, F.lit(seed), part))),
     )
     copies = F.aggregate(draws, F.lit(0), lambda a, b: a + b)
-    name = "copy" if "copy" not in documents.columns else "copy_number"
+    name = "copy" if "copy" not in [c.lower() for c in documents.columns] else "copy_number"
     return (
         documents.join(rates, F.col(source_column).eqNullSafe(F.col("mixed_source")))
         .withColumn("mixed_copies", copies)

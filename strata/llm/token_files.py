@@ -108,7 +108,8 @@ def _encoded(ids: DataFrame, shared: Shared) -> DataFrame:
         parts = [encoded(part) for part in slices(rows)]
         return pa.concat_arrays(parts) if parts else encoded(rows)
 
-    return ids.select("doc_id", packed("ids").alias("packed")).select("doc_id", "packed.*")
+    others = [c for c in ids.columns if c != "ids"]
+    return ids.select(*others, packed("ids").alias("packed")).select(*others, "packed.*")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +143,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_token_files(
     spark: SparkSession, documents: DataFrame, definition: str, folder: str, end_id: int = 2,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", keep_order: bool = False,
 ) -> None:
     """Encode every text and write the files to ``folder``, which must not exist.
 
     ``definition`` is the content of a tokenizer file that drops white space.
     NULL texts are empty and hold only ``end_id``.  Documents with equal ids
-    stand side by side; those without an id come first.
+    stand side by side; those without an id come first.  With ``keep_order`` documents
+    are written in the order of ``documents`` instead, such as one shuffled for training.
     """
     scratch = new_work_folder(spark, "token-ids")
-    token_ids(spark, documents, definition, end_id, id_column, text_column).write.option("compression", "zstd").parquet(scratch)
+    encoded = token_ids(spark, documents, definition, end_id, id_column, text_column)
+    if keep_order:
+        encoded = encoded.withColumn("place", F.monotonically_increasing_id())
+    order = ["place"] if keep_order else ["doc_id", "payload"]
+    encoded.write.option("compression", "zstd").parquet(scratch)
     ids = spark.read.parquet(scratch)
     lengths = code_lengths(count_ids(ids)).astype(np.uint8)
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths) if n], "id int, length int").coalesce(1).write.parquet(
@@ -159,8 +165,8 @@ def write_token_files(
     )
     (
         _encoded(ids, share(spark, lengths.tobytes()))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "payload")
+        .repartitionByRange(order[0])
+        .sortWithinPartitions(*order)
         .mapInArrow(_blocks, BLOCK)
         .write.option("compression", "none")
         .parquet(f"{folder}/blocks")

@@ -326,3 +326,26 @@ def test_empty_tables(spark, documents, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
     model = quality_classifier.train_quality_model(none, none.select("doc_id", F.lit(1).alias("quality")), F.lit(True))
     assert 0 <= documents.select(quality_classifier.quality_score(spark, F.col("text"), model).alias("s")).first().s <= 1
+
+
+def test_short_answers_drop_no_documents(spark):
+    item = "a passage of the benchmark with more than ten words in it"
+    benchmark = spark.createDataFrame([(1, "river"), (2, None), (3, item), (4, "Five words are quite telling")], "item_id long, text string")
+    texts = ["the river is long", f"river, {item.upper()}!", None, "five words are quite telling", "five words are quite"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in decontamination.decontaminate(spark, df, benchmark).collect()} == {0, 2, 4}
+
+
+def test_rows_without_an_id_draw_by_themselves(spark):
+    df = spark.createDataFrame([(None, f"text {i}", "a") for i in range(1000)], "doc_id long, text string, source string").withColumn("Copy", F.lit(0))
+    copies = Counter(r.text for r in mixing.mix_sources(df, {"a": 1}, total=2000).collect())
+    assert 1800 < sum(copies.values()) < 2200 and len(set(copies.values())) > 4
+
+
+def test_token_files_keep_a_shuffled_order(spark, scratch):
+    rng = random.Random(1)
+    ids = [i % 50 for i in range(200)]
+    rng.shuffle(ids)
+    df = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(spark, df, tokenizer_file("word_bpe_49k.json").decode(), f"{scratch}/tokens", keep_order=True)
+    assert [r.doc_id for r in token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()] == ids
