@@ -46,9 +46,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents; returns each one's place and checksum."""
+    """Token files of all documents in their shuffled order; returns each one's place and checksum."""
     folder = new_work_folder(spark, "token-files")
-    write_token_files(spark, docs, tokenizer_file("word_bpe_49k.json").decode(), folder)
+    write_token_files(spark, docs, tokenizer_file("word_bpe_49k.json").decode(), folder, keep_order=True)
     return read_token_files(spark, folder)
 
 
