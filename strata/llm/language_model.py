@@ -1,23 +1,27 @@
 """Score texts with a log-bilinear language model trained by noise contrast.
 
-The model predicts a word class from the two before it.  Classes are the most
-frequent words, one class for all other words and one for the end of a text:
-
-    p(c | a, b) ~ exp(target_c . (A context_a + B context_b) + bias_c)
-
-It learns to tell corpus trigrams from noise (noise-contrastive estimation),
-which needs no normalisation while training.  Its training data are the
-trigram counts of the whole training corpus, a table whose size the classes
-bound.  One batched matrix product then gives the normalised probabilities
-of every class after every pair, so scoring a token is a lookup.  Within the
-class of other words a word has its smoothed relative frequency, so that a
-text's probability is one over words, not classes.
+The model predicts a word from the two before it.  Words stand in order of
+frequency and are cut into classes of equal size, so that
+
+    p(w | a, b) = p(class of w | a, b) * p(w | class of w, a, b)
+
+and both factors are softmaxes of a bilinear form, over a few hundred entries
+each:  exp(target . (A context_a + B context_b) + bias).  Training needs no
+softmax: it tells each word of the corpus from words drawn by frequency
+(noise-contrastive estimation).  Every task trains a copy of the model on all
+its texts; the copies are averaged row by row, weighted by how often each row
+was used, and the next pass starts from the average.
+
+Up to ``WORDS`` frequent words have vectors of their own.  All others share
+one entry, within which a word has its smoothed relative frequency, taken from
+the counts of all words, so that a text's probability is one over words.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,11 +35,19 @@ from strata.llm.arrow_text import LOWER, NOT_SPACE, fold_lists, slices, span_has
 from strata.llm.sharing import Shared, share
 from strata.session import new_work_folder
 
-CLASSES = 128
-OTHER, END = CLASSES - 2, CLASSES - 1
-DIMENSIONS = 24
-NOISE = 16
-STEPS, BATCH = 2_000, 1_024
+#: Words with vectors of their own, and the least count of such a word.
+WORDS, LEAST_COUNT = 1 << 16, 5
+#: Words in a class, and length of a vector; its last place holds the bias.
+CLASS, WIDTH = 256, 32
+#: Words drawn for each token, and classes drawn for each step.
+NOISE, CLASS_NOISE = 4, 32
+BATCH = 2_048
+#: Learning rate of each pass over the corpus.
+RATES = (0.1, 0.03)
+#: A small corpus is repeated within a pass until about so many tokens were seen, but at most so often.
+LEAST_TOKENS, MOST_REPEATS = 1_000_000, 50
+#: Numbers of the end of a text and of all words without a vector.
+END, OTHER = 0, 1
 #: Counts of up to so many frequent words (12 bytes each) go to every worker; the rest are joined.
 FREQUENT = 1_000_000
 #: Stands for the end of a text among word hashes.
@@ -60,112 +72,220 @@ def _positions(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class WordClasses:
-    """The words that have a class of their own, by hash."""
+class Vocabulary:
+    """Numbers of the words that have vectors, found by hash."""
 
     hashes: np.ndarray
     numbers: np.ndarray
 
     @classmethod
-    def build(cls, hashes: np.ndarray) -> WordClasses:
-        """``hashes`` in descending frequency; the first become classes."""
-        own = hashes[hashes != END_HASH][: CLASSES - 2]
-        known = np.append(own, END_HASH)
-        numbers = np.append(np.arange(len(own)), END)
+    def build(cls, hashes: np.ndarray) -> Vocabulary:
+        """Number ``hashes``, which are in descending frequency and hold no end."""
+        known = np.append(hashes, END_HASH)
+        numbers = np.append(np.arange(len(hashes)) + 2, END)
         order = np.argsort(known)
         return cls(known[order], numbers[order])
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
+    def trigrams(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's number and those of the two before it; ends stand before a text."""
         at = _positions(self.hashes, hashes)
-        return np.where(at >= 0, self.numbers[at], OTHER)
-
-    def trigrams(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """A number for each token with the two classes before it; ends stand before a text."""
-        here = self.of(hashes)
+        here = np.where(at >= 0, self.numbers[at], OTHER)
         one, two = np.full(len(here), END), np.full(len(here), END)
         one[1:], two[2:] = here[:-1], here[:-2]
-        two[first[:-1]] = END
+        one[first[:-1]] = two[first[:-1]] = END
         second = first[:-1] + 1
         two[second[second < first[1:]]] = END
-        return (two * CLASSES + one) * CLASSES + here
-
-
-def train(trigrams: np.ndarray, counts: np.ndarray, seed: int = 3, steps: int = STEPS) -> np.ndarray:
-    """Log10 probabilities of each class after each pair of classes, as one flat table."""
-    rng = np.random.default_rng(seed)
-    target, context = (rng.normal(0, 0.1, (CLASSES, DIMENSIONS)) for _ in range(2))
-    near, far = np.eye(DIMENSIONS), np.eye(DIMENSIONS) * 0.5
-    here = trigrams % CLASSES
-    unigram = np.bincount(here, counts, CLASSES) + 1.0
-    unigram /= unigram.sum()
-    bias = np.log(unigram)
-    weights = [target, context, near, far, bias]
-    if len(trigrams):
-        edges, rows = np.cumsum(counts) / counts.sum(), np.arange(BATCH)
-        speeds = [np.zeros_like(w) for w in weights]
-        for step in range(steps):
-            drawn = trigrams[np.minimum(np.searchsorted(edges, rng.random(BATCH), "right"), len(edges) - 1)]
-            two, one, word = drawn // CLASSES**2, drawn // CLASSES % CLASSES, drawn % CLASSES
-            before_one, before_two = context[one], context[two]
-            state = before_one @ near + before_two @ far
-            real = 0.5 * (1 + np.tanh(0.5 * (state @ target.T + bias - np.log(NOISE * unigram))))
-            error = -NOISE * unigram * real  # the noise words' expected share, instead of a draw of them
-            error[rows, word] += 1 - real[rows, word]
-            error /= BATCH
-            back = error @ target
-            slopes = [error.T @ state, np.zeros_like(context), before_one.T @ back, before_two.T @ back, error.sum(0)]
-            np.add.at(slopes[1], one, back @ near.T)
-            np.add.at(slopes[1], two, back @ far.T)
-            rate = 0.1 * (1 - step / steps)
-            for w, slope, speed in zip(weights, slopes, speeds):
-                speed += slope**2
-                w += rate * slope / (np.sqrt(speed) + 1e-8)
-    pairs = (context @ far)[:, None, :] + (context @ near)[None, :, :]
-    scores = pairs.reshape(-1, DIMENSIONS) @ target.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).ravel()
+        return two, one, here
+
+
+def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows``, the sum of the values of each, and how often each occurs."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[starts], np.add.reduceat(values[order], starts, axis=0), np.diff(np.append(starts, len(rows)))
+
+
+def _log_softmax_at(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(at)), at] - np.log(np.exp(scores).sum(axis=1))
+
+
+class LogBilinear:
+    """All parameters are rows of one matrix: word contexts, word targets, class targets, and the maps A and B."""
+
+    def __init__(self, counts: np.ndarray):
+        """``counts`` of every numbered word, none of them zero.  An untrained model gives their frequencies."""
+        self.used = len(counts)
+        self.classes = -(-self.used // CLASS)
+        self.words = self.classes * CLASS
+        share = np.zeros(self.words)
+        share[: self.used] = counts / counts.sum()
+        self.edges = np.append(0, np.cumsum(share))
+        of_class = share.reshape(-1, CLASS).sum(axis=1)
+        within = share / np.repeat(of_class, CLASS)
+        self.log_class = np.log(of_class).astype(np.float32)
+        self.log_within = np.log(np.maximum(within, 1e-300)).astype(np.float32)  # places without a word get no share
+        self.weights = np.zeros((2 * self.words + self.classes + 2 * WIDTH, WIDTH), np.float32)
+        context, target, group, near, far = self.parts()
+        context[:] = np.random.default_rng(3).normal(0, 0.3, context.shape)
+        target[:, -1], group[:, -1] = self.log_within, self.log_class
+        near[:], far[:] = np.eye(WIDTH), np.eye(WIDTH) * 0.5
+
+    def parts(self) -> list[np.ndarray]:
+        return np.split(self.weights, np.cumsum([self.words, self.words, self.classes, WIDTH]))
+
+    def log_probabilities(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word after the two before it."""
+        context, target, group, near, far = self.parts()
+        after_one, after_two = context @ near, context @ far
+        out = np.empty(len(word))
+        order = np.argsort(word // CLASS, kind="stable")
+        for start in range(0, len(order), 4 * BATCH):
+            at = order[start : start + 4 * BATCH]
+            state = after_one[one[at]] + after_two[two[at]]
+            state[:, -1] = 1
+            classes, members = np.divmod(word[at], CLASS)
+            logs = _log_softmax_at(state @ group.T, classes)
+            cuts = np.flatnonzero(np.diff(classes)) + 1
+            for low, high in zip(np.append(0, cuts), np.append(cuts, len(at))):
+                words = target[classes[low] * CLASS : (classes[low] + 1) * CLASS]
+                logs[low:high] += _log_softmax_at(state[low:high] @ words.T, members[low:high])
+            out[at] = logs
+        return out / np.log(10)
+
+
+class Trainer:
+    """Trains a copy of a model's parameters by noise-contrastive estimation."""
+
+    def __init__(self, model: LogBilinear, rate: float, seed: int):
+        self.model = copy(model)
+        self.model.weights = model.weights.copy()
+        self.rate, self.rng = rate, np.random.default_rng(seed)
+        self.speeds = np.ones(len(model.weights), np.float32)
+        self.uses = np.zeros(len(model.weights), np.int64)
+
+    def learn(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
+        """One pass over the trigrams in random order."""
+        order = self.rng.permutation(len(word))
+        for start in range(0, len(order), BATCH):
+            at = order[start : start + BATCH]
+            self._step(two[at], one[at], word[at])
+
+    def _step(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
+        model, rng = self.model, self.rng
+        context, target, group, near, far = model.parts()
+        before_one, before_two = context[one], context[two]
+        state = before_one @ near + before_two @ far
+        state[:, -1] = 1
+
+        def error(scores: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
+            """Minus the probability that a word came from the corpus and not from the noise."""
+            return -0.5 * (1 + np.tanh(0.5 * (scores - log_noise)))
+
+        classes = word // CLASS
+        drawn = np.searchsorted(model.edges[CLASS::CLASS], rng.random(CLASS_NOISE), "right")
+        drawn = np.minimum(drawn, model.classes - 1)
+        own, noise = group[classes], group[drawn]
+        hit = 1 + error((state * own).sum(axis=1), np.log(CLASS_NOISE) + model.log_class[classes])[:, None]
+        miss = error(state @ noise.T, np.log(CLASS_NOISE) + model.log_class[drawn])
+        back = hit * own + miss @ noise
+
+        # Noise words come from the same class as the token.
+        low, high = model.edges[classes * CLASS], model.edges[(classes + 1) * CLASS]
+        others = np.searchsorted(model.edges, (low + rng.random((NOISE, len(word))) * (high - low)), "right") - 1
+        others = np.clip(others, classes * CLASS, np.minimum(classes * CLASS + CLASS, model.used) - 1)
+        words = np.vstack([word, others])
+        vectors = target[words]
+        errors = error((vectors * state).sum(axis=2), np.log(NOISE) + model.log_within[words])
+        errors[0] += 1
+        back += (errors[:, :, None] * vectors).sum(axis=0)
+        back[:, -1] = 0
+
+        first_class, first_map = 2 * model.words, 2 * model.words + model.classes
+        rows = [one, two, model.words + words.ravel(), first_class + classes, first_class + drawn, first_map + np.arange(2 * WIDTH)]
+        slopes = [
+            back @ near.T, back @ far.T, (errors[:, :, None] * state).reshape(-1, WIDTH), hit * state, miss.T @ state,
+            before_one.T @ back, before_two.T @ back,
+        ]
+        found, slope, times = sum_rows(np.concatenate(rows), np.concatenate(slopes))
+        self.speeds[found] += (slope**2).mean(axis=1)
+        model.weights[found] += self.rate * slope / np.sqrt(self.speeds[found])[:, None]
+        self.uses[found] += times
 
 
 @dataclass
 class LanguageModel:
-    classes: WordClasses
-    table: np.ndarray
+    vocabulary: Vocabulary
+    network: LogBilinear
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
 
 @lru_cache(maxsize=2)
-def _loaded(shared: Shared) -> LanguageModel | WordClasses:
+def _loaded(shared: Shared) -> LanguageModel | tuple[Vocabulary, LogBilinear]:
     return pickle.loads(shared.value)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) of every token hash in the column ``content``."""
+LEARNED = "row long, uses double, weights array<float>"
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _learned(rows: np.ndarray, uses: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    lists = fold_lists(weights.astype(np.float32).ravel(), np.arange(len(rows) + 1) * WIDTH)
+    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(uses.astype(float)), lists], ["row", "uses", "weights"])
+
+
+def train_pass(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, rate: float, repeats: int) -> None:
+    """Train ``network`` on the column ``content``: every task for itself, then average.
+
+    A task returns only the rows it used, so less than its texts hold; the
+    averages are at most as many as the model has rows.
+    """
+    shared, size = share(spark, pickle.dumps((vocabulary, network))), len(network.weights)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(_loaded(shared)[1], rate, TaskContext.get().partitionId())
         for batch in batches:
             for part in slices(batch.column(0)):
-                words, n = np.unique(token_hashes(part)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+                trigrams = _loaded(shared)[0].trigrams(*token_hashes(part))
+                for _ in range(repeats):
+                    trainer.learn(*trigrams)
+        rows = np.flatnonzero(trainer.uses)
+        yield _learned(rows, trainer.uses[rows], trainer.model.weights[rows])
+
+    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, weights = np.zeros(size), np.zeros((size, WIDTH))
+        for batch in batches:
+            if batch.num_rows:
+                times = batch.column(1).to_numpy()
+                values = batch.column(2).flatten().to_numpy().reshape(-1, WIDTH) * times[:, None]
+                rows, sums, _ = sum_rows(batch.column(0).to_numpy(), np.column_stack([times, values]))
+                uses[rows] += sums[:, 0]
+                weights[rows] += sums[:, 1:]
+        rows = np.flatnonzero(uses)
+        yield _learned(rows, uses[rows], weights[rows] / uses[rows][:, None])
 
-    return texts.select("content").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.select("content").mapInArrow(trained, LEARNED).repartition("row").mapInArrow(averaged, LEARNED).toArrow()
+    if found.num_rows:
+        values = found["weights"].combine_chunks().flatten().to_numpy()
+        network.weights[found["row"].to_numpy()] = values.reshape(-1, WIDTH)
 
 
-def count_trigrams(texts: DataFrame, shared: Shared) -> pa.Table:
-    """(trigram, n) over the column ``content``; at most the cube of ``CLASSES`` rows."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n) of every token hash in the column ``content``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                found, n = np.unique(_loaded(shared).trigrams(*token_hashes(part)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["trigram", "n"])
+                words, n = np.unique(token_hashes(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    return texts.select("content").mapInArrow(counted, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n")).toArrow()
+    return texts.select("content").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, log_own double,"
-    " n_other long, log_classes double, rare array<long>, times array<long>"
+    " n_other long, log_model double, rare array<long>, times array<long>"
 )
 
 
@@ -177,8 +297,8 @@ def _score_part(part: pa.RecordBatch, row: int, model: LanguageModel) -> pa.Reco
     at = _positions(model.frequent, hashes)
     seen = at >= 0
     logs = np.where(seen, np.log10(np.append(model.frequent_counts, 0)[at] + 1.0), 0.0)
-    trigrams = model.classes.trigrams(hashes, first)
-    other = trigrams % CLASSES == OTHER
+    trigrams = model.vocabulary.trigrams(hashes, first)
+    other = trigrams[2] == OTHER
     order = np.lexsort([hashes[~seen], owner[~seen]])
     rare, rare_owner = hashes[~seen][order], owner[~seen][order]
     new = np.ones(len(rare), bool)
@@ -189,7 +309,7 @@ def _score_part(part: pa.RecordBatch, row: int, model: LanguageModel) -> pa.Reco
     columns = [
         pa.array(row + np.arange(n)), part.column(0), part.column(1), pa.array(np.diff(first)),
         pa.array(per_text(seen).astype(np.int64)), pa.array(per_text(logs)), pa.array(per_text(np.where(other, 0, logs))),
-        pa.array(per_text(other).astype(np.int64)), pa.array(per_text(model.table[trigrams])),
+        pa.array(per_text(other).astype(np.int64)), pa.array(per_text(model.network.log_probabilities(*trigrams))),
         fold_lists(rare[new].view(np.int64), bounds), fold_lists(times, bounds),
     ]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in SCORED.split(", ") for field in field.split(",")])
@@ -223,13 +343,15 @@ def language_model_scores(
     frequent = words.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.lexsort([hashes, -counts])
-    classes = WordClasses.build(hashes[order])
-    trigrams = count_trigrams(training, share(spark, pickle.dumps(classes)))
-    table = train(trigrams["trigram"].to_numpy(), trigrams["n"].to_numpy())
+    order = order[(counts[order] >= LEAST_COUNT) & (hashes[order] != END_HASH)][: WORDS - 2]
+    vocabulary, ends = Vocabulary.build(hashes[order]), int(counts[hashes == END_HASH].sum())
+    other_tokens, other_words = total - int(counts[order].sum()) - ends, distinct - len(order) - (ends > 0)
+    network = LogBilinear(np.concatenate([[ends + 1, other_tokens + 1], counts[order]]))
+    repeats = min(MOST_REPEATS, 1 + LEAST_TOKENS // max(total, 1))
+    for rate in RATES:
+        train_pass(spark, training, vocabulary, network, rate, repeats)
     order = np.argsort(hashes)
-    model = LanguageModel(classes, table.astype(np.float32), hashes[order], counts[order].astype(np.uint32 if total < 2**32 else np.int64))
-    own = np.isin(hashes, classes.hashes)
-    other_tokens, other_words = total - int(counts[own].sum()), distinct - int(own.sum())
+    model = LanguageModel(vocabulary, network, hashes[order], counts[order].astype(np.uint32 if total < 2**32 else np.int64))
     shared = share(spark, pickle.dumps(model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +381,7 @@ def language_model_scores(
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_counts") + more_logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         (
-            F.col("log_classes") + F.col("log_counts") - F.col("log_own") + more_logs
+            F.col("log_model") + F.col("log_counts") - F.col("log_own") + more_logs
             - F.col("n_other") * float(np.log10(other_tokens + other_words + 1))
         ).alias("score"),
     )

@@ -292,6 +292,34 @@ def test_language_model_scores(spark, monkeypatch):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)  # knows the tongue from the words before
 
 
+def test_language_model_probabilities_equal_a_plain_softmax():
+    rng = np.random.default_rng(2)
+    network = language_model.LogBilinear(rng.integers(1, 50, 600))
+    network.weights += rng.normal(0, 0.1, network.weights.shape).astype(np.float32) * (network.weights != 0)
+    two, one = rng.integers(0, 600, (2, 3))
+    context, target, group, near, far = (part.astype(float) for part in network.parts())
+    for a, b in zip(two, one):
+        state = np.append((context[b] @ near + context[a] @ far)[:-1], 1)
+        softmax = lambda scores: np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+        of_class = softmax(group @ state)
+        wanted = np.concatenate([of_class[c] * softmax(target[c * 256 : c * 256 + 256] @ state) for c in range(network.classes)])
+        got = 10 ** network.log_probabilities(np.full(600, a), np.full(600, b), np.arange(600))
+        assert got == pytest.approx(wanted[:600], rel=1e-3) and got.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_learns_which_word_follows():
+    """In a cycle of 600 words the next one is a guess before training and well known after it."""
+    words = np.arange(40_000) % 600
+    network = language_model.LogBilinear(np.bincount(words))
+    trigrams = words[:-2], words[1:-1], words[2:]
+    before = network.log_probabilities(*trigrams).mean()
+    trainer = language_model.Trainer(network, 0.1, 1)
+    for _ in range(20):
+        trainer.learn(*trigrams)
+    assert before == pytest.approx(-math.log10(600), abs=0.01)
+    assert trainer.model.log_probabilities(*trigrams).mean() > -1
+
+
 def test_quality_classifier_on_held_out_rows(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdeinorst") for _ in range(rng.randint(2, 8)))
