@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ BATCH = 2_048
 RATES = (0.1, 0.03)
 #: A small corpus is repeated within a pass until about so many tokens were seen, but at most so often.
 LEAST_TOKENS, MOST_REPEATS = 1_000_000, 50
+#: Tokens for each training task, where the input's own partitions are smaller.
+TASK_TOKENS = 4_000_000
 #: Numbers of the end of a text and of all words without a vector.
 END, OTHER = 0, 1
 #: Counts of up to so many frequent words (12 bytes each) go to every worker; the rest are joined.
@@ -100,15 +103,18 @@ class Vocabulary:
 
 def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ``rows``, the sum of the values of each, and how often each occurs."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    return rows[starts], np.add.reduceat(values[order], starts, axis=0), np.diff(np.append(starts, len(rows)))
+    found, place, times = np.unique(rows, return_inverse=True, return_counts=True)
+    sums = np.empty((values.shape[1], len(found)))
+    for column, total in zip(np.ascontiguousarray(values.T, float), sums):
+        total[:] = np.bincount(place, column, len(found))
+    return found, sums.T.astype(values.dtype), times
 
 
 def _log_softmax_at(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores[np.arange(len(at)), at] - np.log(np.exp(scores).sum(axis=1))
+    """Log softmax of each row of ``scores``, which is used up, at one place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(at)), at]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class LogBilinear:
@@ -141,8 +147,8 @@ class LogBilinear:
         after_one, after_two = context @ near, context @ far
         out = np.empty(len(word))
         order = np.argsort(word // CLASS, kind="stable")
-        for start in range(0, len(order), 4 * BATCH):
-            at = order[start : start + 4 * BATCH]
+        for start in range(0, len(order), BATCH):
+            at = order[start : start + BATCH]
             state = after_one[one[at]] + after_two[two[at]]
             state[:, -1] = 1
             classes, members = np.divmod(word[at], CLASS)
@@ -187,8 +193,8 @@ class Trainer:
         drawn = np.searchsorted(model.edges[CLASS::CLASS], rng.random(CLASS_NOISE), "right")
         drawn = np.minimum(drawn, model.classes - 1)
         own, noise = group[classes], group[drawn]
-        hit = 1 + error((state * own).sum(axis=1), np.log(CLASS_NOISE) + model.log_class[classes])[:, None]
-        miss = error(state @ noise.T, np.log(CLASS_NOISE) + model.log_class[drawn])
+        hit = 1 + error(np.einsum("bw,bw->b", state, own), log(CLASS_NOISE) + model.log_class[classes])[:, None]
+        miss = error(state @ noise.T, log(CLASS_NOISE) + model.log_class[drawn])
         back = hit * own + miss @ noise
 
         # Noise words come from the same class as the token.
@@ -197,9 +203,9 @@ class Trainer:
         others = np.clip(others, classes * CLASS, np.minimum(classes * CLASS + CLASS, model.used) - 1)
         words = np.vstack([word, others])
         vectors = target[words]
-        errors = error((vectors * state).sum(axis=2), np.log(NOISE) + model.log_within[words])
+        errors = error(np.einsum("kbw,bw->kb", vectors, state), log(NOISE) + model.log_within[words])
         errors[0] += 1
-        back += (errors[:, :, None] * vectors).sum(axis=0)
+        back += np.einsum("kb,kbw->bw", errors, vectors)
         back[:, -1] = 0
 
         first_class, first_map = 2 * model.words, 2 * model.words + model.classes
@@ -209,7 +215,7 @@ class Trainer:
             before_one.T @ back, before_two.T @ back,
         ]
         found, slope, times = sum_rows(np.concatenate(rows), np.concatenate(slopes))
-        self.speeds[found] += (slope**2).mean(axis=1)
+        self.speeds[found] += np.einsum("rw,rw->r", slope, slope) / WIDTH
         model.weights[found] += self.rate * slope / np.sqrt(self.speeds[found])[:, None]
         self.uses[found] += times
 
@@ -227,19 +233,26 @@ def _loaded(shared: Shared) -> LanguageModel | tuple[Vocabulary, LogBilinear]:
     return pickle.loads(shared.value)
 
 
-LEARNED = "row long, uses double, weights array<float>"
+LEARNED = "row int, uses float, change binary"
+
+
+def _learned(rows: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    """Changes of the given rows, as half-precision numbers."""
+    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * WIDTH), len(rows), [None, pa.py_buffer(changes.astype(np.float16).tobytes())])
+    columns = [pa.array(rows, pa.int32()), pa.array(uses.astype(np.float32)), packed.cast(pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["row", "uses", "change"])
 
 
-def _learned(rows: np.ndarray, uses: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    lists = fold_lists(weights.astype(np.float32).ravel(), np.arange(len(rows) + 1) * WIDTH)
-    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(uses.astype(float)), lists], ["row", "uses", "weights"])
+def _changes(packed: pa.Array) -> np.ndarray:
+    return utf8(packed)[0].view(np.float16).reshape(-1, WIDTH).astype(np.float32)
 
 
 def train_pass(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, rate: float, repeats: int) -> None:
     """Train ``network`` on the column ``content``: every task for itself, then average.
 
-    A task returns only the rows it used, so less than its texts hold; the
-    averages are at most as many as the model has rows.
+    A task returns the changes of the rows it used, and the averages are at
+    most as many as the model has rows.  Give ``texts`` few enough partitions
+    that these changes are small beside the texts of each.
     """
     shared, size = share(spark, pickle.dumps((vocabulary, network))), len(network.weights)
 
@@ -251,24 +264,24 @@ def train_pass(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary, ne
                 for _ in range(repeats):
                     trainer.learn(*trigrams)
         rows = np.flatnonzero(trainer.uses)
-        yield _learned(rows, trainer.uses[rows], trainer.model.weights[rows])
+        yield _learned(rows, trainer.uses[rows], trainer.model.weights[rows] - _loaded(shared)[1].weights[rows])
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses, weights = np.zeros(size), np.zeros((size, WIDTH))
+        uses, changes = np.zeros(size), np.zeros((size, WIDTH))
         for batch in batches:
             if batch.num_rows:
                 times = batch.column(1).to_numpy()
-                values = batch.column(2).flatten().to_numpy().reshape(-1, WIDTH) * times[:, None]
+                values = _changes(batch.column(2)) * times[:, None]
                 rows, sums, _ = sum_rows(batch.column(0).to_numpy(), np.column_stack([times, values]))
                 uses[rows] += sums[:, 0]
-                weights[rows] += sums[:, 1:]
+                changes[rows] += sums[:, 1:]
         rows = np.flatnonzero(uses)
-        yield _learned(rows, uses[rows], weights[rows] / uses[rows][:, None])
+        yield _learned(rows, uses[rows], changes[rows] / uses[rows][:, None])
 
     found = texts.select("content").mapInArrow(trained, LEARNED).repartition("row").mapInArrow(averaged, LEARNED).toArrow()
     if found.num_rows:
-        values = found["weights"].combine_chunks().flatten().to_numpy()
-        network.weights[found["row"].to_numpy()] = values.reshape(-1, WIDTH)
+        for batch in found.to_batches():
+            network.weights[batch.column(0).to_numpy()] += _changes(batch.column(2))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -349,7 +362,7 @@ def language_model_scores(
     network = LogBilinear(np.concatenate([[ends + 1, other_tokens + 1], counts[order]]))
     repeats = min(MOST_REPEATS, 1 + LEAST_TOKENS // max(total, 1))
     for rate in RATES:
-        train_pass(spark, training, vocabulary, network, rate, repeats)
+        train_pass(spark, training.coalesce(1 + total // TASK_TOKENS), vocabulary, network, rate, repeats)
     order = np.argsort(hashes)
     model = LanguageModel(vocabulary, network, hashes[order], counts[order].astype(np.uint32 if total < 2**32 else np.int64))
     shared = share(spark, pickle.dumps(model))
