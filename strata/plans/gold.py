@@ -136,13 +136,19 @@ def snapshot_blocked_users(silver: DataFrame, history: DataFrame, day: dt.date)
 
 
 def content_metrics(silver: DataFrame, day: dt.date, run_time: dt.datetime) -> DataFrame:
-    """Mean like ratio, comments, reels and stories per tenant and content type.
+    """The content metrics of one clean state, dated ``day``."""
+    return content_metrics_by_day(silver.withColumn("snapshot_date", _day(day)), run_time)
+
+
+def content_metrics_by_day(silver: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Mean like ratio, comments, reels and stories per ``snapshot_date``, tenant and content type.
 
     A missing content type is labelled before grouping, so it joins the
     raw 'UNKNOWN' group.  The like ratio is a mean of per-user ratios, not
     a ratio of sums, skipping users whose comments are -1.
     """
     labelled = silver.select(
+        "snapshot_date",
         "tenant_id",
         default_label("content_type_preference").alias("content_type_preference"),
         "likes_given_per_day",
@@ -150,7 +156,7 @@ def content_metrics(silver: DataFrame, day: dt.date, run_time: dt.datetime) -> D
         "reels_watched_per_day",
         "stories_viewed_per_day",
     )
-    return labelled.groupBy("tenant_id", "content_type_preference").agg(
+    return labelled.groupBy("tenant_id", "content_type_preference", "snapshot_date").agg(
         rounded_ratio_mean("likes_given_per_day", "comments_written_per_day").alias("avg_likes_per_interaction"),
         rounded_mean("comments_written_per_day").alias("avg_comments_per_interaction"),
         rounded_mean("reels_watched_per_day").alias("avg_reels_watched"),
@@ -159,7 +165,7 @@ def content_metrics(silver: DataFrame, day: dt.date, run_time: dt.datetime) -> D
         "tenant_id",
         "content_type_preference",
         *CONTENT_MEASURES,
-        _day(day).alias("snapshot_date"),
+        "snapshot_date",
         _ts(run_time).alias("last_updated"),
     )
 
