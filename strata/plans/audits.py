@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.conversions import tenant_key
+from strata.functions.packing import pack_texts
 from strata.plans.reports import export_date
 from strata.plans.silver import typed_column
 from strata.schemas import PROFILE_FIELDS, RAW_COLUMNS, TYPED_COLUMNS
@@ -103,9 +104,14 @@ def late_file_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_record_report(raw: DataFrame) -> DataFrame:
-    """Raw records repeated within one load of one file (equal in all 60 columns)."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-    return groups.where(F.col("copies") > 1).select("source_file_name", "load_timestamp", "user_id", "copies")
+    """Raw records repeated within one load of one file (equal in all 60 columns).
+
+    The other columns are compared by a SHA-256 digest, so that whole records are neither sorted nor shuffled.
+    """
+    shown = ["source_file_name", "load_timestamp", "user_id"]
+    digest = F.unhex(F.sha2(pack_texts([c for c in RAW_COLUMNS if c not in shown]), 256)).alias("digest")
+    groups = raw.groupBy(*shown, digest).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return groups.where(F.col("copies") > 1).select(*shown, "copies")
 
 
 def conversion_loss_audit(raw: DataFrame) -> DataFrame:
