@@ -5,12 +5,20 @@ greatest struct is the newest version.  Unlike a window ``row_number`` this
 is an aggregate with a map-side partial step: a hot key holding a third of
 all rows collapses to one row per input partition before the shuffle, and
 no single task ever holds a whole group.
+
+Neighbouring text columns are packed into one for the sort and the shuffle, as
+wide rows would fill several times their share of both.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.functions.packing import pack_texts, unpack_texts
 
 _PACKED = "__greatest"
 
@@ -23,9 +31,15 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     """
     order = [c for c in order if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    out = df.groupBy(*keys).agg(F.max(packed).alias(_PACKED))
-    return out.select(*keys, *[F.col(f"{_PACKED}.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    texts = [list(run) for is_text, run in groupby(order + rest, lambda c: kinds[c] == T.StringType()) if is_text]
+    runs = {run[0]: run for run in texts if len(run) > 1}
+    packed = {c for run in runs.values() for c in run[1:]}
+    fields = [(pack_texts(runs[c]) if c in runs else F.col(c)).alias(c) for c in order + rest if c not in packed]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias(_PACKED)).select(*keys, f"{_PACKED}.*")
+    for first, run in runs.items():
+        out = unpack_texts(out.withColumnRenamed(first, _PACKED), _PACKED, run)
+    return out.select(*df.columns)
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[str], tie_break: list[str] | None = None) -> DataFrame:
