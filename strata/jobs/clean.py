@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.clock import DEFAULT_CLOCK, RunClock
-from strata.jobs.common import clean_users, log_step, next_run, publish, raw
+from strata.jobs.common import log_step, next_run, publish, raw, written_clean_users
 from strata.operators.merge import ACTION, DELETE, action_metrics
 from strata.plans import silver as S
 from strata.schemas import SILVER_COLUMNS
 from strata.session import new_work_folder
 from strata.sources.tables import write_observed
+from strata.streaming.silver_stream import SilverStream
 
 AS_OF = dt.datetime(2026, 10, 15, 23, 59, 59)
 
@@ -30,7 +31,9 @@ def current_users(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_clean_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the clean users table and write it, replacing the one of ``out_root``, by default a fresh environment."""
-    return publish(spark, S.clean_state(raw(spark, root)), "users_clean", out_root)
+    stream = SilverStream(spark, out_root or new_work_folder(spark, "env"))
+    stream.rebuild(raw(spark, root))
+    return stream.clean_table()
 
 
 def apply_corrections(spark: SparkSession, root: str, after: DataFrame, changes: DataFrame, clock: RunClock = DEFAULT_CLOCK,
@@ -42,7 +45,7 @@ def apply_corrections(spark: SparkSession, root: str, after: DataFrame, changes:
     inserted, updated and deleted go to the run log of ``out_root``.
     """
     out_root = out_root or new_work_folder(spark, "env")
-    result = S.recompute_touched(clean_users(spark, root), after, changes)
+    result = S.recompute_touched(written_clean_users(spark, root), after, changes)
     staged, counts = write_observed(result, f"{new_work_folder(spark, 'stage')}/users_clean", action_metrics())
     corrected = publish(spark, staged.where(F.col(ACTION) != DELETE).select(*SILVER_COLUMNS), "users_clean", out_root)
     log_step(spark, out_root, next_run(spark, out_root), clock.day, "corrections", {**counts, "status": S.MERGE_STATUS})
