@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.clock import DEFAULT_CLOCK, RunClock
 from strata.functions.conversions import tenant_key
-from strata.jobs.common import clean_users, publish, raw, table
+from strata.jobs.common import publish, raw, table, written_clean_users
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.plans.aliases import fold_tenants, folded_keys
@@ -27,7 +27,7 @@ def tenant_alias_map(spark: SparkSession, root: str, clock: RunClock = DEFAULT_C
     ``merged_keys`` counts the keys that were folded into each tenant, its own among
     them.  Metrics are taken over all users of the folded tenant, not over old metrics.
     """
-    silver = clean_users(spark, root)
+    silver = written_clean_users(spark, root)
     folded = folded_keys(spark, table(spark, root, "tenant_aliases"))
     users = publish(spark, fold_tenants(silver, folded), "users_clean", out_root)
     keys = silver.select("tenant_id").distinct().withColumn("key", F.col("tenant_id"))
@@ -67,7 +67,7 @@ def tenant_offboarding(spark: SparkSession, root: str, tenant: str = DEPARTING_T
     remaining = removed("profile_raw", records, of_tenant)
     for name in ("tenant_engagement", "user_snapshots", "content_daily", "role_tenants"):
         removed(name, table(spark, root, name), F.col("tenant_id") == F.lit(tenant))
-    silver = clean_users(spark, root)
+    silver = written_clean_users(spark, root)
     users = S.recompute_touched(silver, remaining, records.where(of_tenant))
     left = publish(spark, users.where(F.col("_action") != "delete").select(*SILVER_COLUMNS), "users_clean", out_root)
     before["users_clean"], after["users_clean"] = silver.count(), left.count()
