@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import re
 
 from pyspark.sql import functions as F
 
 from strata.functions.packing import pack_texts, unpack_texts
 from strata.plans import audits as A
-from tests.helpers import raw_rows
+from strata.plans import silver as S
+from tests.helpers import SEVEN_USERS, raw_rows
 
 # Made up for the test: texts with the characters that packing uses itself.
 TEXTS = [None, "", "\0", "\0\1", "\1", "\1\0", "\1\1", "\1\2", "\2", "a", "a\0", "a\1b", "ab", "é"]
@@ -32,6 +34,16 @@ def test_packed_texts_come_back_and_sort_like_their_columns(spark):
     assert [tuple(row) for row in packed.orderBy("packed").select("x", "y").collect()] == order
 
 
+def test_newest_versions_are_aggregated_packed(spark):
+    newest = S.newest_versions(raw_rows(spark, SEVEN_USERS))
+    node = newest._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Aggregate":
+        node = node.children().apply(0)
+    greatest = json.loads(node.schema().json())["fields"][1]["type"]
+    assert len(greatest["fields"]) == 2
+    assert sorted(r.user_id for r in newest.collect()) == [u["user_id"] for u in SEVEN_USERS]
+
+
 def test_repeated_records_are_found_by_digest(spark):
     row = dict(user_id="u1", age="1", gender=None)
     raw = raw_rows(spark, [row, row, dict(row, age=None, gender="1"), dict(row, gender=""), dict(user_id=None), dict(user_id=None)])
