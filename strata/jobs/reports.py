@@ -49,8 +49,7 @@ def tenant_metrics_drift(spark: SparkSession, root: str, clock: RunClock = DEFAU
 
 
 def stale_overwrite_report(spark: SparkSession, root: str) -> DataFrame:
-    r = raw(spark, root)
-    return R.stale_overwrite_report(r, S.newest_versions(r))
+    return R.stale_overwrite_report(raw(spark, root))
 
 
 def tenant_freshness(spark: SparkSession, root: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.conversions import exact_decimal
 from strata.functions.derived import default_label, engagement_tier, like_ratio, subscriber_flag
+from strata.operators.dedup import newest_per_key
+from strata.plans.silver import KEY, VERSION_ORDER
 from strata.schemas import TENANT_MEASURES
 
 
@@ -153,11 +155,12 @@ def export_date(file_name) -> F.Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-def stale_overwrite_report(raw: DataFrame, newest_raw: DataFrame) -> DataFrame:
+def stale_overwrite_report(raw: DataFrame) -> DataFrame:
     """Users whose winning version came from a file exported earlier than one loaded before it.
 
     The raw rows are first reduced to one row per (user, file, load), so a
-    user with a very large number of raw rows shrinks before the join.
+    user with a very large number of raw rows shrinks before the join.  The file and
+    load of the winning version are the greatest of the user's, so no other field is read.
     """
     versions = (
         raw.where(F.col("user_id").isNotNull())
@@ -165,7 +168,7 @@ def stale_overwrite_report(raw: DataFrame, newest_raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("user_id", "load_timestamp", export_date(F.col("source_file_name")).alias("export_date"))
     )
-    winners = newest_raw.select(
+    winners = newest_per_key(raw.select(KEY, *VERSION_ORDER), [KEY], VERSION_ORDER).select(
         "user_id",
         F.col("source_file_name").alias("winning_file"),
         F.col("load_timestamp").alias("win_load"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import json
 import re
@@ -10,9 +11,10 @@ import re
 from pyspark.sql import functions as F
 
 from strata.functions.packing import pack_texts, unpack_texts
+from strata.jobs import reports
 from strata.plans import audits as A
 from strata.plans import silver as S
-from tests.helpers import SEVEN_USERS, raw_rows
+from tests.helpers import SEVEN_USERS, T0, raw_rows
 
 # Made up for the test: texts with the characters that packing uses itself.
 TEXTS = [None, "", "\0", "\0\1", "\1", "\1\0", "\1\1", "\1\2", "\2", "a", "a\0", "a\1b", "ab", "é"]
@@ -50,3 +52,15 @@ def test_repeated_records_are_found_by_digest(spark):
     report = A.duplicate_record_report(raw)
     assert sorted((r.user_id or "", r.copies) for r in report.collect()) == [("", 2), ("u1", 2)]
     assert max(shuffled_widths(report)) <= 5
+
+
+def test_stale_overwrites_are_found_by_lineage_alone(spark, scratch):
+    late = dict(user_id="u1", source_file_name="exports/profiles_20261101_a.csv", load_timestamp=T0 + dt.timedelta(days=2))
+    rows = [dict(late, source_file_name="exports/profiles_20261102_a.csv", load_timestamp=T0), late, dict(late, age="1"), dict(user_id="u2")]
+    raw_rows(spark, rows).write.parquet(f"{scratch}/profile_raw.parquet")
+    report = reports.stale_overwrite_report(spark, scratch)
+    found = [(r.user_id, r.winning_export_date.day, r.newest_export_date.day) for r in report.collect()]
+    assert found == [("u1", 1, 2)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        report.explain("formatted")
+    assert {c for c in ("age", "country") if re.search(rf"ReadSchema: .*\b{c}:", plan.getvalue())} == set()
