@@ -87,3 +87,11 @@ def test_replay_gives_one_snapshot_per_user_and_load_day(spark):
     assert days == [("u1", 1), ("u1", 3), ("u1", 5), ("u2", 1), ("u2", 3), ("u2", 5), ("u3", 3), ("u3", 5), ("u4", 5)]
     tiers = {(r.user_id, r.snapshot_date.day): r.tenant_id for r in snaps}
     assert tiers[("u1", 1)] == "A" and tiers[("u1", 3)] == "B" and tiers[("u1", 5)] == "B"
+
+
+def test_later_batches_do_not_build_the_typed_columns_again(spark, monkeypatch):
+    rows = raw_rows(spark, LOADS[0])
+    S.silver_projection(rows)
+    built, typed_column = [], S.typed_column
+    monkeypatch.setattr(S, "typed_column", lambda *args: built.append(args) or typed_column(*args))
+    assert sorted(r.age for r in S.silver_projection(rows).collect()) == [1, 2, 3] and not built
