@@ -6,9 +6,9 @@ import datetime as dt
 import os
 
 from strata.plans import silver as S
-from strata.schemas import SILVER_COLUMNS
+from strata.schemas import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
 from strata.streaming.replay import replay_snapshots
-from strata.streaming.silver_stream import SilverStream
+from strata.streaming.silver_stream import SilverStream, load_versions
 from tests.conftest import as_rows
 from tests.helpers import T0, raw_rows
 
@@ -78,6 +78,12 @@ def test_replayed_batch_gives_the_same_state(spark, scratch):
     assert stream.change_log().count() == 2
 
 
+def test_versions_between_the_steps_of_a_batch_are_raw_texts_only(spark):
+    versions = load_versions(None, raw_rows(spark, LOADS[0]))
+    assert set(versions.columns) == {*RAW_COLUMNS, "next_load", "first", "prior", "known"}
+    assert all(versions.schema[c].dataType == RAW_SCHEMA[c].dataType for c in RAW_COLUMNS)
+
+
 def test_replay_gives_one_snapshot_per_user_and_load_day(spark):
     rows = []
     for i, load in enumerate(LOADS):
