content_history_backfill: pack raw rows before they are sorted by user

Symptom: content_history_backfill spills to disk while it finds the newest version of each user and load day.
Evidence: The sort before that aggregate held all 60 raw columns, as texts were packed only inside the aggregate. With 1.1 million raw rows, 4 cores, 1.1 GB of heap and five missed days, it spilled 423 MB (940 MB in memory).
Fix: keep_greatest packs the texts in a step of its own, so the sort holds the keys and one packed column.
Effect: at 1 GB of input CPU 3962 -> 3464 s, shuffle 2.66 -> 2.66 GB, spill 4.34 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 256 -> 232 s, peak JVM execution memory of a task 906 -> 470 MB; at 6 GB of input CPU 18819 -> 18804 s, shuffle 16.01 -> 16.01 GB, spill 17.45 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 271 -> 270 s, peak JVM execution memory of a task 1208 -> 738 MB; with hot keys, at 1 GB of input CPU 3789 -> 3467 s, shuffle 2.82 -> 2.82 GB, spill 3.73 -> 1.66 GB, read 0.59 -> 0.59 GB, longest task 221 -> 225 s, peak JVM execution memory of a task 889 -> 973 MB.

@@ -36,7 +36,9 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     runs = {run[0]: run for run in texts if len(run) > 1}
     packed = {c for run in runs.values() for c in run[1:]}
     fields = [(pack_texts(runs[c]) if c in runs else F.col(c)).alias(c) for c in order + rest if c not in packed]
-    out = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias(_PACKED)).select(*keys, f"{_PACKED}.*")
+    # Packed in a step of its own, as the sort before an aggregate holds the columns that the aggregate reads.
+    rows = df.select(*keys, F.struct(*fields).alias(_PACKED))
+    out = rows.groupBy(*keys).agg(F.max(_PACKED).alias(_PACKED)).select(*keys, f"{_PACKED}.*")
     for first, run in runs.items():
         out = unpack_texts(out.withColumnRenamed(first, _PACKED), _PACKED, run)
     return out.select(*df.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from strata.schemas import RAW_COLUMNS, RAW_SCHEMA
 
@@ -21,6 +24,13 @@ def raw_rows(spark, rows: list[dict]):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
+def widths(df, step: str) -> list[int]:
+    """How many columns each ``step`` of a plan, such as a shuffle or a sort, carries."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return [int(n) for n in re.findall(rf"\) {step}\nInput \[(\d+)\]", plan.getvalue())]
+
+
 # Seven made-up users covering rounding at tier bounds, status spellings,
 # the -1 comments sentinel, a missing content type and a missing country.
 SEVEN_USERS = [
