@@ -10,7 +10,7 @@ from strata.schemas import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
 from strata.streaming.replay import replay_snapshots
 from strata.streaming.silver_stream import SilverStream, load_versions
 from tests.conftest import as_rows
-from tests.helpers import T0, raw_rows
+from tests.helpers import T0, raw_rows, widths
 
 LOADS = [
     [dict(user_id="u1", age="1", country="a"), dict(user_id="u2", age="2"), dict(user_id="u2", age="3",
@@ -84,6 +84,10 @@ def test_versions_between_the_steps_of_a_batch_are_raw_texts_only(spark):
     assert all(versions.schema[c].dataType == RAW_SCHEMA[c].dataType for c in RAW_COLUMNS)
 
 
+def test_versions_of_a_batch_are_sorted_packed(spark):
+    assert max(widths(load_versions(None, raw_rows(spark, LOADS[0])), "Sort")) <= 5
+
+
 def test_replay_gives_one_snapshot_per_user_and_load_day(spark):
     rows = []
     for i, load in enumerate(LOADS):
